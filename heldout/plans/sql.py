@@ -302,3 +302,78 @@ WITH {EXTRA_STOPWORDS},
 SELECT w1, w2, w3, probability FROM model {MODEL_ORDER}"""
 
 STAGE_TSV_ROUNDTRIP = FOLD_COUNTS
+
+# Distinct typed count rows that pass the filters of ``script``; records have a match_count.
+def _count_records(leading: str) -> str:
+    return f"""
+rows_d AS (SELECT DISTINCT * FROM ngram_counts),
+rows_p AS (SELECT *, string_split(rtrim(ngram, ' '), ' ') AS parts FROM rows_d),
+rows_k AS (
+  SELECT corpus, parts[1] AS w1, parts[2] AS w2, parts[3] AS w3,
+         coalesce(CAST(year AS VARCHAR), '') AS year_text, match_count
+  FROM rows_p
+  WHERE regexp_full_match(ngram, '{leading}') AND len(parts) = 3
+    AND least(length(parts[1]), length(parts[2]), length(parts[3])) >= 2
+    AND NOT list_has_any(parts, {STOPWORD_LIST})),
+crecords AS (
+  SELECT *, (('0x' || substr(md5('42|' || year_text || '|' || w1 || ' ' || w2 || ' ' || w3), 1, 8))::BIGINT % 2)::INTEGER AS fold
+  FROM rows_k WHERE match_count IS NOT NULL)"""
+
+
+COUNT_RECORDS = _count_records(LEADING_LATIN)
+
+CORPUS_COUNTS = f"""
+{COUNT_RECORDS},
+ccounts AS (
+  SELECT corpus, w1, w2, w3,
+         sum(CASE WHEN fold = 0 THEN match_count ELSE 0 END)::BIGINT AS r0,
+         sum(CASE WHEN fold = 1 THEN match_count ELSE 0 END)::BIGINT AS r1
+  FROM crecords GROUP BY corpus, w1, w2, w3),
+cclasses AS (
+  SELECT corpus, r, count(*)::BIGINT AS nr, sum(other)::BIGINT AS tr
+  FROM (SELECT corpus, r0 AS r, r1 AS other FROM ccounts UNION ALL SELECT corpus, r1, r0 FROM ccounts)
+  GROUP BY corpus, r),
+ctotal AS (SELECT corpus, sum(r0 + r1)::BIGINT AS n FROM ccounts GROUP BY corpus),
+cmodel AS (
+  SELECT c.corpus, w1, w2, w3, (tr::DOUBLE / n) / nr AS probability
+  FROM ccounts c JOIN cclasses k ON k.corpus = c.corpus AND k.r = c.r0 + c.r1
+  JOIN ctotal t ON t.corpus = c.corpus)"""
+
+DELETED_ESTIMATION_BY_CORPUS = f"""
+WITH {CORPUS_COUNTS}
+SELECT corpus, w1, w2, w3, probability FROM cmodel ORDER BY corpus, w1, w2, probability DESC, w3"""
+
+CLASS_TABLE_PER_CORPUS = f"""
+WITH {CORPUS_COUNTS}
+SELECT corpus, r, nr, tr FROM cclasses"""
+
+NEXT_WORDS_BY_CORPUS = f"""
+WITH {CORPUS_COUNTS}
+SELECT corpus, w1, w2, rank::INTEGER AS rank, w3, probability FROM (
+  SELECT *, row_number() OVER (PARTITION BY corpus, w1, w2 ORDER BY probability DESC, w3) AS rank
+  FROM cmodel)
+WHERE rank <= 5"""
+
+HEBREW_DELETED_ESTIMATION = f"""
+WITH {_count_records(LEADING_HEBREW)},
+counts AS (
+  SELECT w1, w2, w3,
+         sum(CASE WHEN fold = 0 THEN match_count ELSE 0 END)::BIGINT AS r0,
+         sum(CASE WHEN fold = 1 THEN match_count ELSE 0 END)::BIGINT AS r1
+  FROM crecords GROUP BY w1, w2, w3),
+{CLASSES_AND_MODEL}
+SELECT w1, w2, w3, probability FROM model {MODEL_ORDER}"""
+
+CORPUS_SUMMARY = f"""
+WITH {COUNT_RECORDS},
+raw AS (SELECT corpus, count(*)::BIGINT AS rows, min(year) AS min_year, max(year) AS max_year
+        FROM ngram_counts GROUP BY corpus),
+dist AS (SELECT corpus, count(*)::BIGINT AS distinct_rows,
+                count(*) FILTER (WHERE match_count IS NULL)::BIGINT AS null_counts
+         FROM rows_d GROUP BY corpus),
+kept AS (SELECT corpus, count(*)::BIGINT AS kept_records, sum(match_count)::BIGINT AS n,
+                count(DISTINCT (w1, w2, w3))::BIGINT AS trigrams
+         FROM crecords GROUP BY corpus)
+SELECT r.corpus, rows, distinct_rows, null_counts, coalesce(kept_records, 0)::BIGINT AS kept_records,
+       coalesce(n, 0)::BIGINT AS n, coalesce(trigrams, 0)::BIGINT AS trigrams, min_year, max_year
+FROM raw r JOIN dist d ON d.corpus = r.corpus LEFT JOIN kept k ON k.corpus = r.corpus"""
