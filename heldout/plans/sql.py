@@ -377,3 +377,116 @@ kept AS (SELECT corpus, count(*)::BIGINT AS kept_records, sum(match_count)::BIGI
 SELECT r.corpus, rows, distinct_rows, null_counts, coalesce(kept_records, 0)::BIGINT AS kept_records,
        coalesce(n, 0)::BIGINT AS n, coalesce(trigrams, 0)::BIGINT AS trigrams, min_year, max_year
 FROM raw r JOIN dist d ON d.corpus = r.corpus LEFT JOIN kept k ON k.corpus = r.corpus"""
+
+# ---- saved runs ----------------------------------------------------------------
+
+STAGE_ORDER_LIST = ("['split', 'class_n0', 'class_t01', 'attach_n0', 'attach_t01', 'class_n1', "
+                    "'class_t10', 'attach_n1', 'attach_t10', 'sum_nr', 'sum_tr', 'probability', "
+                    "'result']")
+
+CLEAN_LOG = """
+log AS (SELECT DISTINCT * FROM run_log)"""
+
+RUN_STATUS_REPORT = f"""
+WITH {CLEAN_LOG}
+SELECT run_id,
+       CASE WHEN bool_or(stage = 'result' AND status = 'succeeded') THEN 'finished' ELSE 'stopped' END AS state,
+       {STAGE_ORDER_LIST}[max(list_position({STAGE_ORDER_LIST}, stage)) FILTER (WHERE status = 'succeeded')] AS last_done_stage,
+       count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed_attempts,
+       count(*) FILTER (WHERE status IN ('stopped', 'running'))::BIGINT AS open_attempts,
+       min(started_at) AS started_at, max(ended_at) AS last_ended_at
+FROM log GROUP BY run_id"""
+
+RUN_STAGE_DURATIONS = f"""
+WITH {CLEAN_LOG},
+secs AS (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS s FROM log)
+SELECT run_id, stage, count(DISTINCT attempt)::BIGINT AS attempts,
+       bool_or(status = 'succeeded') AS succeeded,
+       arg_max(s, attempt) FILTER (WHERE status = 'succeeded') AS seconds,
+       coalesce(sum(s) FILTER (WHERE status = 'failed'), 0.0) AS wasted_seconds
+FROM secs GROUP BY run_id, stage"""
+
+STAGE_VOLUME_REPORT = """
+SELECT run_id, stage, attempt, count(*)::BIGINT AS records,
+       sum(octet_length(encode(line)) + 1)::BIGINT AS bytes,
+       count(DISTINCT part_file)::BIGINT AS part_files
+FROM stage_lines GROUP BY run_id, stage, attempt"""
+
+# Saved lines split on TAB with trailing empty fields dropped.
+SAVED_FIELDS = r"""
+saved AS (
+  SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS sf FROM stage_lines),
+split_parsed AS (
+  SELECT *, (len(sf) = 3 AND regexp_full_match(sf[1], '[^ ]+ [^ ]+ [^ ]+')
+             AND regexp_full_match(sf[2], '[0-9]+') AND TRY_CAST(sf[2] AS BIGINT) IS NOT NULL
+             AND regexp_full_match(sf[3], '[0-9]+') AND TRY_CAST(sf[3] AS BIGINT) IS NOT NULL)
+            AS counted
+  FROM saved WHERE stage = 'split'),
+split_rows AS (
+  SELECT run_id, attempt, part_file, line_no,
+         string_split(sf[1], ' ')[1] AS w1, string_split(sf[1], ' ')[2] AS w2,
+         string_split(sf[1], ' ')[3] AS w3, sf[2]::BIGINT AS r0, sf[3]::BIGINT AS r1
+  FROM split_parsed WHERE counted),
+result_rows AS (
+  SELECT run_id, attempt, part_file, line_no,
+         string_split(sf[1], ' ')[1] AS w1, string_split(sf[1], ' ')[2] AS w2,
+         string_split(sf[1], ' ')[3] AS w3, sf[2]::DOUBLE AS probability
+  FROM saved
+  WHERE stage = 'result' AND len(sf) = 2 AND regexp_full_match(sf[1], '[^ ]+ [^ ]+ [^ ]+')
+    AND regexp_full_match(sf[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))"""
+
+READ_SAVED_SPLIT = f"""
+WITH {SAVED_FIELDS}
+SELECT run_id, attempt, part_file, line_no, w1, w2, w3, r0, r1 FROM split_rows"""
+
+READ_SAVED_MODEL = f"""
+WITH {SAVED_FIELDS}
+SELECT run_id, w1, w2, w3, probability, part_file, line_no FROM result_rows"""
+
+SAVED_SPLIT_INTEGRITY = f"""
+WITH {SAVED_FIELDS}, {CLEAN_LOG},
+main AS (
+  SELECT run_id, attempt, count(*)::BIGINT AS lines, count(*) FILTER (WHERE NOT counted)::BIGINT AS bad_lines,
+         count(DISTINCT part_file)::BIGINT AS part_files
+  FROM split_parsed GROUP BY run_id, attempt),
+occ AS (SELECT run_id, attempt, sum(r0 + r1)::BIGINT AS occurrences FROM split_rows GROUP BY ALL),
+rep AS (
+  SELECT run_id, attempt, count(*)::BIGINT AS repeated_trigrams FROM (
+    SELECT run_id, attempt, w1, w2, w3 FROM split_rows GROUP BY ALL HAVING count(*) >= 2)
+  GROUP BY ALL)
+SELECT m.run_id, m.attempt, lines, bad_lines, part_files,
+       coalesce(repeated_trigrams, 0)::BIGINT AS repeated_trigrams,
+       coalesce(occurrences, 0)::BIGINT AS occurrences, l.status
+FROM main m
+LEFT JOIN occ o ON o.run_id = m.run_id AND o.attempt = m.attempt
+LEFT JOIN rep r ON r.run_id = m.run_id AND r.attempt = m.attempt
+LEFT JOIN log l ON l.run_id = m.run_id AND l.attempt = m.attempt AND l.stage = 'split'"""
+
+STOPPED_ATTEMPT_LEFTOVERS = f"""
+WITH {CLEAN_LOG},
+ok AS (SELECT run_id, stage, attempt FROM log WHERE status = 'succeeded'),
+best AS (SELECT run_id, stage, max(attempt) AS best FROM ok GROUP BY ALL),
+parts AS (SELECT run_id, stage, attempt, part_file, count(*)::BIGINT AS lines FROM stage_lines GROUP BY ALL)
+SELECT p.run_id, p.stage, p.attempt, p.part_file, p.lines, coalesce(b.best > p.attempt, false) AS superseded
+FROM parts p LEFT JOIN best b ON b.run_id = p.run_id AND b.stage = p.stage
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.run_id = p.run_id AND ok.stage = p.stage AND ok.attempt = p.attempt)"""
+
+RESUME_FROM_SAVED_SPLIT = f"""
+WITH {SAVED_FIELDS}, {CLEAN_LOG},
+runs AS (
+  SELECT run_id, max(attempt) AS attempt FROM log WHERE stage = 'split' AND status = 'succeeded'
+  GROUP BY run_id
+  HAVING run_id NOT IN (SELECT run_id FROM log WHERE stage = 'result' AND status = 'succeeded')),
+rcounts AS (
+  SELECT s.run_id, w1, w2, w3, sum(r0)::BIGINT AS r0, sum(r1)::BIGINT AS r1
+  FROM split_rows s JOIN runs USING (run_id, attempt) GROUP BY ALL),
+rclasses AS (
+  SELECT run_id, r, count(*) AS nr, sum(other) AS tr
+  FROM (SELECT run_id, r0 AS r, r1 AS other FROM rcounts UNION ALL SELECT run_id, r1, r0 FROM rcounts)
+  GROUP BY ALL),
+rtotal AS (SELECT run_id, sum(r0 + r1) AS n FROM rcounts GROUP BY run_id)
+SELECT c.run_id, w1, w2, w3, (tr::DOUBLE / n) / nr AS probability
+FROM rcounts c JOIN rclasses k ON k.run_id = c.run_id AND k.r = c.r0 + c.r1
+JOIN rtotal t ON t.run_id = c.run_id
+ORDER BY c.run_id, w1, w2, probability DESC, w3"""
