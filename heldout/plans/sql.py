@@ -490,3 +490,55 @@ SELECT c.run_id, w1, w2, w3, (tr::DOUBLE / n) / nr AS probability
 FROM rcounts c JOIN rclasses k ON k.run_id = c.run_id AND k.r = c.r0 + c.r1
 JOIN rtotal t ON t.run_id = c.run_id
 ORDER BY c.run_id, w1, w2, probability DESC, w3"""
+
+# ---- requests --------------------------------------------------------------------
+
+CLEAN_REQUESTS = """
+req AS (
+  SELECT request_id, trim(any_value(w1), ' ' || chr(9)) AS w1, trim(any_value(w2), ' ' || chr(9)) AS w2,
+         coalesce(any_value(k), 5)::INTEGER AS k_effective, any_value(asked_at) AS asked_at,
+         any_value(received_at) AS received_at
+  FROM lookup_pairs GROUP BY request_id)"""
+
+LOOKUP_REQUESTS_CLEAN = f"""
+WITH {CLEAN_REQUESTS}
+SELECT request_id, w1, w2, k_effective, (w2 IS NOT NULL AND k_effective > 0) AS valid, asked_at,
+       (epoch_us(received_at) - epoch_us(asked_at)) / 1e6 AS lag_seconds,
+       (epoch_us(received_at) - epoch_us(asked_at)) / 1e6 > 3600 AS late
+FROM req"""
+
+LOOKUP_DEMAND_REPORT = f"""
+WITH {CLEAN_REQUESTS}
+SELECT CAST(asked_at AS DATE) AS day, w1, w2, count(DISTINCT request_id)::BIGINT AS requests
+FROM req WHERE w2 IS NOT NULL GROUP BY ALL"""
+
+LOOKUP_CONTEXTS = f"""
+WITH {LINE_FIELDS}, {CLASSES_AND_MODEL}, {CLEAN_REQUESTS}
+SELECT w1, w2, w3, probability FROM model
+WHERE (w1, w2) IN (SELECT (w1, w2) FROM req WHERE w2 IS NOT NULL)"""
+
+LOOKUP_ANSWERS = f"""
+WITH {LINE_FIELDS}, {CLASSES_AND_MODEL}, {CLEAN_REQUESTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3) AS rank FROM model)
+SELECT request_id, rank::INTEGER AS rank, w3, probability
+FROM req JOIN ranked USING (w1, w2) WHERE rank <= k_effective"""
+
+UNANSWERED_REQUESTS = f"""
+WITH {LINE_FIELDS}, {CLASSES_AND_MODEL}, {CLEAN_REQUESTS}
+SELECT w1, w2, count(DISTINCT request_id)::BIGINT AS requests, min(asked_at) AS first_asked
+FROM req r
+WHERE w2 IS NULL OR NOT EXISTS (SELECT 1 FROM model m WHERE m.w1 = r.w1 AND m.w2 = r.w2)
+GROUP BY w1, w2"""
+
+SAVED_MODEL_LOOKUP = f"""
+WITH {SAVED_FIELDS}, {CLEAN_LOG}, {CLEAN_REQUESTS},
+done AS (SELECT run_id, max(attempt) AS attempt FROM log WHERE stage = 'result' AND status = 'succeeded' GROUP BY run_id),
+newest AS (SELECT d.run_id, d.attempt FROM done d WHERE EXISTS (
+             SELECT 1 FROM stage_lines s WHERE s.stage = 'result' AND s.run_id = d.run_id AND s.attempt = d.attempt)
+           ORDER BY run_id DESC LIMIT 1),
+smodel AS (SELECT w1, w2, w3, probability FROM result_rows JOIN newest USING (run_id, attempt)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3) AS rank FROM smodel)
+SELECT request_id, rank::INTEGER AS rank, w3, probability
+FROM req JOIN ranked USING (w1, w2) WHERE rank <= k_effective"""
