@@ -542,3 +542,33 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3) AS rank FROM smodel)
 SELECT request_id, rank::INTEGER AS rank, w3, probability
 FROM req JOIN ranked USING (w1, w2) WHERE rank <= k_effective"""
+
+# ---- documents -------------------------------------------------------------------
+
+DOCUMENT_OCCURRENCES = r"""
+tok AS (SELECT doc_id, regexp_extract_all(text, '[^ \t\r\n]+') AS a FROM documents),
+occ AS (
+  SELECT doc_id, unnest(a[1:len(a)-2]) AS w1, unnest(a[2:len(a)-1]) AS w2, unnest(a[3:len(a)]) AS w3
+  FROM tok WHERE len(a) >= 3)"""
+
+NGRAM_RECORDS_FROM_TEXT = f"""
+WITH {DOCUMENT_OCCURRENCES}
+SELECT doc_id, w1 || ' ' || w2 || ' ' || w3 AS ngram, count(*)::BIGINT AS occurrences
+FROM occ GROUP BY ALL"""
+
+DELETED_ESTIMATION_FROM_DOCUMENTS = f"""
+WITH {DOCUMENT_OCCURRENCES},
+rec AS (SELECT doc_id, w1, w2, w3, count(*) AS occurrences FROM occ GROUP BY ALL),
+dkept AS (
+  SELECT *, ('0x' || substr(md5('42|' || doc_id || '|' || w1 || ' ' || w2 || ' ' || w3), 1, 8))::BIGINT % 2 AS fold
+  FROM rec
+  WHERE regexp_full_match(w1 || ' ' || w2 || ' ' || w3, '{LEADING_LATIN}')
+    AND least(length(w1), length(w2), length(w3)) >= 2
+    AND NOT list_has_any([w1, w2, w3], {STOPWORD_LIST})),
+counts AS (
+  SELECT w1, w2, w3,
+         sum(CASE WHEN fold = 0 THEN occurrences ELSE 0 END)::BIGINT AS r0,
+         sum(CASE WHEN fold = 1 THEN occurrences ELSE 0 END)::BIGINT AS r1
+  FROM dkept GROUP BY ALL),
+{CLASSES_AND_MODEL}
+SELECT w1, w2, w3, probability FROM model {MODEL_ORDER}"""

@@ -16,6 +16,7 @@ keys are skewed.
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -32,8 +33,10 @@ def shared_root(spark: SparkSession) -> str:
 
     ``spark.heldout.work.dir`` wins when set; otherwise ``spark.checkpoint.dir``
     or the SparkContext's checkpoint directory. The folder must be reachable
-    from every executor (HDFS, an object store or a shared mount); a job
-    refuses to start without one rather than write to one machine's disk.
+    from every executor (HDFS, an object store or a shared mount); on a
+    cluster a job refuses to start without one rather than write to one
+    machine's disk. Only a local-mode session, whose tasks all run in this
+    process, gets a private folder when none is set.
     """
     root = spark.conf.get(_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -41,6 +44,11 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs every task in this one process, so a fresh
+        # private folder is visible to all of them; it becomes the session's
+        # checkpoint folder because none was set.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="heldout-"))
     if not root:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir (or spark.heldout.work.dir)")
     return root.rstrip("/")
