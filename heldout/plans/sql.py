@@ -572,3 +572,5 @@ counts AS (
   FROM dkept GROUP BY ALL),
 {CLASSES_AND_MODEL}
 SELECT w1, w2, w3, probability FROM model {MODEL_ORDER}"""
+
+STAGED_DELETED_ESTIMATION = DELETED_ESTIMATION_FROM_LINES
