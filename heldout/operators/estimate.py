@@ -116,7 +116,9 @@ def estimate(counts: DataFrame, class_probs: DataFrame, by: list[str] | None = N
     return joined.select(*(counts[k] for k in keys), *KEY, "probability")
 
 
-MODEL_ORDER = [F.col("w1"), F.col("w2"), F.col("probability").desc(), F.col("w3")]
+def model_order() -> list[Column]:
+    """w1, w2 ascending, probability descending, then w3: the published order."""
+    return [F.col("w1"), F.col("w2"), F.col("probability").desc(), F.col("w3")]
 
 
 def sort_model(model: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -126,7 +128,7 @@ def sort_model(model: DataFrame, by: list[str] | None = None) -> DataFrame:
     context's rows are contiguous. Spark range-partitions on the whole key,
     so one large context spreads over several sort tasks.
     """
-    return model.orderBy(*(F.col(k) for k in (by or [])), *MODEL_ORDER)
+    return model.orderBy(*(F.col(k) for k in (by or [])), *model_order())
 
 
 # ---- the staged operators --------------------------------------------------

@@ -17,7 +17,10 @@ from heldout.functions.stopwords import DEFAULT_STOPWORDS
 from heldout.operators.records import KEY, LINE_ID, kept_ngram, with_words
 from heldout.plans.workspace import broadcast_if_small
 
-_WORDS = [F.col("w1"), F.col("w2"), F.col("w3")]
+
+
+def _words() -> list:
+    return [F.col("w1"), F.col("w2"), F.col("w3")]
 
 
 def _ngrams(lines: DataFrame) -> DataFrame:
@@ -44,12 +47,12 @@ def split_words(lines: DataFrame) -> DataFrame:
 
 def filter_min_length(lines: DataFrame, min_len: int = 2) -> DataFrame:
     """Three-part n-grams whose every part has ``min_len`` code points or more."""
-    return split_words(lines).where(C.min_length_ok(_WORDS, min_len))
+    return split_words(lines).where(C.min_length_ok(_words(), min_len))
 
 
 def filter_stopwords(lines: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
     """Three-part n-grams in which no part is a stop word (exact, case-sensitive)."""
-    return split_words(lines).where(C.no_stopword(_WORDS, stopwords))
+    return split_words(lines).where(C.no_stopword(_words(), stopwords))
 
 
 def clean_stop_list(stop_lists: DataFrame) -> DataFrame:
