@@ -85,13 +85,15 @@ def count_problem(n_fields: Column, count_text: Column) -> Column:
 
 
 def kept_lines(lines: DataFrame, script: str = "latin",
-               stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
+               stopwords: Iterable[str] = DEFAULT_STOPWORDS, dedup: bool = True) -> DataFrame:
     """Distinct ``(shard, line_key)`` lines whose n-gram passes the filters.
 
     Columns: shard, line_key, value, w1, w2, w3, year_text, occurrences (NULL
     when the count is unreadable) and reason (NULL for a readable count). The
     filter runs first and the dedup shuffle moves only kept lines; copies of a
-    line are identical, so keeping any one of them is exact.
+    line are identical, so keeping any one of them is exact. ``dedup=False``
+    is for input that already holds each line once (a stream deduplicated by
+    its state store).
     """
     parsed = with_line_fields(lines).where(kept_ngram("ngram", script, stopwords))
     parsed = with_words(parsed)
@@ -99,7 +101,7 @@ def kept_lines(lines: DataFrame, script: str = "latin",
         "shard", "line_key", "value", "w1", "w2", "w3", "year_text",
         C.ascii_long("count_text").alias("occurrences"),
         count_problem(F.col("n_fields"), F.col("count_text")).alias("reason"))
-    return out.dropDuplicates(LINE_ID)
+    return out.dropDuplicates(LINE_ID) if dedup else out
 
 
 def line_records(kept: DataFrame) -> DataFrame:

@@ -574,3 +574,9 @@ counts AS (
 SELECT w1, w2, w3, probability FROM model {MODEL_ORDER}"""
 
 STAGED_DELETED_ESTIMATION = DELETED_ESTIMATION_FROM_LINES
+
+# The streaming jobs end, once every line has arrived, at the batch results.
+STREAMING_FOLD_COUNTS = FOLD_COUNTS
+STREAMING_LINE_QUARANTINE = NGRAM_LINE_QUARANTINE
+STREAMING_CORPUS_TOTAL = CORPUS_TOTAL
+STREAMING_CLASS_TABLE = FREQUENCY_CLASS_TABLE
