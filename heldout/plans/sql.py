@@ -580,3 +580,14 @@ STREAMING_FOLD_COUNTS = FOLD_COUNTS
 STREAMING_LINE_QUARANTINE = NGRAM_LINE_QUARANTINE
 STREAMING_CORPUS_TOTAL = CORPUS_TOTAL
 STREAMING_CLASS_TABLE = FREQUENCY_CLASS_TABLE
+STREAMING_LOOKUP_ANSWERS = LOOKUP_ANSWERS
+REQUESTS_UPSERT = LOOKUP_REQUESTS_CLEAN
+STREAMING_RUN_MONITOR = RUN_STATUS_REPORT
+
+# Hourly demand when no request is later than the lateness allowance.
+HOURLY_DEMAND = f"""
+WITH {CLEAN_REQUESTS}
+SELECT time_bucket(INTERVAL 1 HOUR, asked_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, asked_at) + INTERVAL 1 HOUR AS window_end,
+       w1, w2, count(*)::BIGINT AS requests
+FROM req WHERE w2 IS NOT NULL GROUP BY ALL"""
