@@ -19,12 +19,6 @@ TAB = "\t"
 # the estimation job rejects them anywhere in an n-gram.
 LINE_BREAK_CLASS = r"\r\n\x{85}\x{2028}\x{2029}"
 
-# First character of a kept n-gram, per script.
-SCRIPT_FIRST_CHAR = {
-    "latin": "[a-zA-Z]",
-    "hebrew": r"[\x{05D0}-\x{05EA}]",
-}
-
 # An ASCII integer with an optional sign, anchored at both ends of the text.
 _ASCII_INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -65,12 +59,29 @@ def ascii_int(text: str | Column) -> Column:
     return F.when(t.rlike(_ASCII_INTEGER), t.try_cast("int"))
 
 
+# First character of a kept n-gram, per script, as an inclusive code point range
+# (or two, for upper and lower case ASCII letters).
+SCRIPT_RANGES = {
+    "latin": [(0x41, 0x5A), (0x61, 0x7A)],
+    "hebrew": [(0x05D0, 0x05EA)],
+}
+
+
 def leading_script(ngram: str | Column, script: str = "latin") -> Column:
-    """True when the first character is a letter of ``script`` and no line break occurs."""
-    if script not in SCRIPT_FIRST_CHAR:
-        raise ValueError(f"unknown script {script!r}; use one of {sorted(SCRIPT_FIRST_CHAR)}")
-    pattern = r"\A" + SCRIPT_FIRST_CHAR[script] + "[^" + LINE_BREAK_CLASS + r"]*\z"
-    return F.coalesce(col(ngram).rlike(pattern), F.lit(False))
+    """True when the first character is a letter of ``script`` and no line break occurs.
+
+    The first character is compared by code point and the line breaks are
+    found by a character-class search, both cheaper than matching a pattern
+    over the whole n-gram.
+    """
+    if script not in SCRIPT_RANGES:
+        raise ValueError(f"unknown script {script!r}; use one of {sorted(SCRIPT_RANGES)}")
+    first = F.ascii(col(ngram))  # the code point of the first character, 0 when empty
+    in_range = F.lit(False)
+    for lo, hi in SCRIPT_RANGES[script]:
+        in_range = in_range | first.between(lo, hi)
+    no_break = ~col(ngram).rlike("[" + LINE_BREAK_CLASS + "]")
+    return F.coalesce(in_range & no_break, F.lit(False))
 
 
 def trigram_parts(ngram: str | Column) -> Column:

@@ -88,8 +88,9 @@ def kept_lines(lines: DataFrame, script: str = "latin",
                stopwords: Iterable[str] = DEFAULT_STOPWORDS, dedup: bool = True) -> DataFrame:
     """Distinct ``(shard, line_key)`` lines whose n-gram passes the filters.
 
-    Columns: shard, line_key, value, w1, w2, w3, year_text, occurrences (NULL
-    when the count is unreadable) and reason (NULL for a readable count). The
+    Columns: shard, line_key, value (the raw line, kept only when the count
+    is unreadable), w1, w2, w3, year_text, occurrences (NULL when the count
+    is unreadable) and reason (NULL for a readable count). The
     filter runs first and the dedup shuffle moves only kept lines; copies of a
     line are identical, so keeping any one of them is exact. ``dedup=False``
     is for input that already holds each line once (a stream deduplicated by
@@ -97,10 +98,13 @@ def kept_lines(lines: DataFrame, script: str = "latin",
     """
     parsed = with_line_fields(lines).where(kept_ngram("ngram", script, stopwords))
     parsed = with_words(parsed)
+    reason = count_problem(F.col("n_fields"), F.col("count_text"))
+    # Only a quarantined line needs its raw text; the dedup shuffle moves
+    # NULL in its place for every other line.
     out = parsed.select(
-        "shard", "line_key", "value", "w1", "w2", "w3", "year_text",
-        C.ascii_long("count_text").alias("occurrences"),
-        count_problem(F.col("n_fields"), F.col("count_text")).alias("reason"))
+        "shard", "line_key", F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        "w1", "w2", "w3", "year_text", C.ascii_long("count_text").alias("occurrences"),
+        reason.alias("reason"))
     return out.dropDuplicates(LINE_ID) if dedup else out
 
 

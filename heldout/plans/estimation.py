@@ -2,9 +2,9 @@
 
 Plan of one run (raw lines)::
 
-    scan lines ─ filter n-grams ─ dedup kept lines on (shard, line_key) ─▶ kept_lines
-    kept_lines ─▶ quarantine                (unreadable counts, with reason)
-    kept_lines ─ fold ─ sum per trigram      ─▶ split      (w1 w2 w3, r0, r1)
+    scan lines ─ filter n-grams ─ dedup kept lines on (shard, line_key)   (cached)
+    kept lines ─▶ quarantine                (unreadable counts, with reason)
+    kept lines ─ fold ─ sum per trigram      ─▶ split      (w1 w2 w3, r0, r1)
     split[r0, r1] ─ stack ─ sum per r         ─▶ classes    (r, nr, tr, n, probability)
     split ⋈ classes on r0 + r1 = r ─ sort     ─▶ result     (model text)
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,20 +86,25 @@ def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None
                   job: str = "estimation") -> ModelRun:
     """The whole estimation job over raw count lines, with its stage tables.
 
-    Writes, under ``<root>/<job>/<run start ms>/``: ``kept_lines``,
+    Writes, under ``<root>/<job>/<run start ms>/``:
     ``quarantine`` (kept lines with a missing or unreadable count, with the
     reason), ``split`` (fold counts), ``classes`` and ``result`` (the sorted
     model as text). Every write replaces its folder, so a rerun never appends.
     ``stop_lists``, when given, adds every list's words to the stop words.
     """
     run_id, folder = new_run_folder(spark, job, root)
-    kept = materialize(R.kept_lines(lines), f"{folder}/kept_lines")
-    R.line_quarantine(kept).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    records = R.line_records(kept)
-    if stop_lists is not None:
-        records = drop_extra_stopwords(records, clean_stop_list(stop_lists))
-    counts = E.fold_counts(E.assign_fold(records, seed))
-    run = build_model(spark, counts, folder, run_id=run_id)
+    # The kept lines feed two outputs; they are cached for the second. A lost
+    # cached block is rebuilt from the scan, and the counts are written below.
+    kept = R.kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        R.line_quarantine(kept).write.mode("overwrite").parquet(f"{folder}/quarantine")
+        records = R.line_records(kept)
+        if stop_lists is not None:
+            records = drop_extra_stopwords(records, clean_stop_list(stop_lists))
+        counts = E.fold_counts(E.assign_fold(records, seed))
+        run = build_model(spark, counts, folder, run_id=run_id)
+    finally:
+        kept.unpersist()
     write_model_text(run.sorted(), f"{folder}/result")
     return run
 

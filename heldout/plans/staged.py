@@ -19,6 +19,7 @@ added); probability; result (the sorted model text).
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from heldout.operators import estimate as E
 from heldout.operators import records as R
 from heldout.plans.saved_runs import STAGE_ORDER, parse_result_lines
-from heldout.plans.workspace import (broadcast_if_small, list_dirs, new_run_folder, path_exists,
-                                     shared_root)
+from heldout.plans.workspace import (broadcast_if_small, list_dirs, list_files, new_run_folder,
+                                     path_exists, shared_root, write_marker)
 from heldout.sources.stage_text import (COUNTS_SCHEMA, read_stage_tsv, write_model_text,
                                         write_stage_tsv)
 from heldout.sources.tables import RUN_LOG, read_table
@@ -73,31 +74,39 @@ class StagedRun:
     # -- the log -------------------------------------------------------------
 
     def log(self) -> DataFrame:
-        """All recorded events of this run (latest status per attempt wins)."""
+        """All recorded events of this run, one JSON record per event file."""
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], EVENT_SCHEMA)
-        return self.spark.read.parquet(self.log_path)
+        return self.spark.read.schema(EVENT_SCHEMA).json(self.log_path)
 
     def attempts(self) -> dict[str, tuple[int, str]]:
         """Per stage: (highest attempt, its latest status). A run has at most 13 stages.
 
-        The saved log is read once per run object; this process's own events
-        keep the copy current afterwards.
+        Each event is one small file whose name carries the event time, stage,
+        attempt and status, so the state is read from a folder listing; this
+        process's own events keep the copy current afterwards.
         """
         if self._attempts is None:
-            ev = self.log()
-            last = ev.groupBy("stage").agg(F.max_by(F.struct("attempt", "status"),
-                                                    F.struct("attempt", "event")).alias("a"))
-            self._attempts = {r["stage"]: (r["a"]["attempt"], r["a"]["status"])
-                              for r in last.collect()}
+            latest: dict[str, tuple[int, int, str]] = {}
+            for name in list_files(self.spark, self.log_path):
+                if not name.endswith(".json"):
+                    continue
+                event, stage, attempt, status = name[:-5].split("~")
+                key = (int(attempt), int(event))
+                if stage not in latest or key > latest[stage][:2]:
+                    latest[stage] = (*key, status)
+            self._attempts = {s: (a, st) for s, (a, _, st) in latest.items()}
         return self._attempts
 
     def _record(self, stage: str, attempt: int, status: str, started: dt.datetime,
                 ended: dt.datetime | None) -> None:
+        """Write one event file (an atomic create of a small file)."""
         event = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-        row = [(self.run_id, stage, attempt, status, started, ended, event)]
-        (self.spark.createDataFrame(row, EVENT_SCHEMA)
-         .write.mode("append").parquet(self.log_path))
+        record = {"run_id": self.run_id, "stage": stage, "attempt": attempt, "status": status,
+                  "started_at": started.isoformat() + "Z",
+                  "ended_at": ended.isoformat() + "Z" if ended else None, "event": event}
+        name = f"{event:020d}~{stage}~{attempt}~{status}.json"
+        write_marker(self.spark, f"{self.log_path}/{name}", json.dumps(record))
         self.attempts()[stage] = (attempt, status)
 
     # -- stages --------------------------------------------------------------

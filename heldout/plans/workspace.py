@@ -139,6 +139,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist)."""
+    if not _exists(spark, path):
+        return []
+    fs, p = _jvm_fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader over it."""
     df.write.mode(mode).parquet(path)
