@@ -178,6 +178,15 @@ def count_quarantine(kept: DataFrame) -> DataFrame:
     return kept.where(F.col("occurrences").isNull())
 
 
+def tokens(text: Column) -> Column:
+    """Maximal runs of characters other than space, tab, CR and LF, in order.
+
+    Splitting on runs of those characters leaves an empty first or last
+    element only when the text starts or ends with one; those are removed.
+    """
+    return F.array_remove(F.split(text, "[ \t\r\n]+", -1), "")
+
+
 def document_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_partitions: int | None = None) -> DataFrame:
     """Every trigram occurrence of prose documents: id, w1, w2, w3.
@@ -191,7 +200,7 @@ def document_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if min_partitions and docs.rdd.getNumPartitions() < min_partitions:
         docs = docs.repartition(min_partitions)
     toks = docs.select(F.col(id_col).alias("_id"),
-                       F.regexp_extract_all(F.col(text_col), F.lit(r"[^ \t\r\n]+"), 0).alias("t"))
+                       tokens(F.col(text_col)).alias("t"))
     toks = toks.where(F.size("t") >= 3)
     tri = F.transform(F.sequence(F.lit(0), F.size("t") - 3),
                       lambda i: F.struct(F.get("t", i).alias("w1"), F.get("t", i + 1).alias("w2"),
@@ -212,13 +221,43 @@ def ngram_records_from_text(docs: DataFrame, id_col: str = "doc_id",
 
 def document_records(docs: DataFrame, script: str = "latin",
                      stopwords: Iterable[str] = DEFAULT_STOPWORDS,
-                     min_partitions: int | None = None) -> DataFrame:
+                     min_partitions: int | None = None, min_len: int = 2) -> DataFrame:
     """Kept trigram records of prose, one per occurrence, keyed by the document id.
 
-    Repeats of a trigram within a document share the record key and hence the
-    fold, so counting occurrences one by one equals counting them per document.
+    The filters are decided per token before any row is made: each token is
+    checked once (length, stop word, no line break, and whether it may start
+    a trigram), and only the start positions whose three tokens pass become
+    rows. Repeats of a trigram within a document share the record key and
+    hence the fold, so counting occurrences one by one equals counting them
+    per document.
     """
-    occ = document_occurrences(docs, "doc_id", "text", min_partitions)
-    occ = occ.where(kept_words("w1", "w2", "w3", script, stopwords))
+    if min_partitions and docs.rdd.getNumPartitions() < min_partitions:
+        docs = docs.repartition(min_partitions)
+    stops = list(stopwords)
+    lo_hi = C.SCRIPT_RANGES[script]
+    toks = docs.select(F.col("doc_id"),
+                       tokens(F.col("text")).alias("t"))
+    toks = toks.where(F.size("t") >= 3)
+
+    def word_ok(w: Column) -> Column:
+        return ((F.length(w) >= min_len) & ~w.isin(stops)
+                & ~w.rlike("[" + C.LINE_BREAK_CLASS + "]"))
+
+    def starts_ok(w: Column) -> Column:
+        code = F.ascii(w)
+        cond = F.lit(False)
+        for lo, hi in lo_hi:
+            cond = cond | code.between(lo, hi)
+        return cond
+
+    checked = toks.select("doc_id", "t", F.transform("t", word_ok).alias("ok"),
+                          F.transform("t", starts_ok).alias("first"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("t") - 3),
+                      lambda i: F.get("first", i) & F.get("ok", i) & F.get("ok", i + 1)
+                      & F.get("ok", i + 2))
+    tri = F.transform(starts, lambda i: F.struct(F.get("t", i).alias("w1"),
+                                                 F.get("t", i + 1).alias("w2"),
+                                                 F.get("t", i + 2).alias("w3")))
+    occ = checked.select("doc_id", F.inline(tri))
     return occ.select(*KEY, F.col("doc_id").cast("string").alias("record_key"),
                       F.lit(1).cast("bigint").alias("occurrences"))
