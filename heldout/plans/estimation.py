@@ -29,7 +29,7 @@ from heldout.operators import estimate as E
 from heldout.operators import records as R
 from heldout.operators.filters import clean_stop_list, drop_extra_stopwords
 from heldout.plans.workspace import (broadcast_if_small, materialize, new_run_folder,
-                                     scratch_folder)
+                                     scratch_folder, shared_root)
 from heldout.sources.stage_text import write_model_text
 
 
@@ -83,7 +83,7 @@ def model_from_lines(spark: SparkSession, lines: DataFrame, seed: int | str = 42
 
 def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None,
                   stop_lists: DataFrame | None = None, seed: int | str = 42,
-                  job: str = "estimation") -> ModelRun:
+                  job: str = "estimation", run_id: int | None = None) -> ModelRun:
     """The whole estimation job over raw count lines, with its stage tables.
 
     Writes, under ``<root>/<job>/<run start ms>/``:
@@ -91,8 +91,12 @@ def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None
     reason), ``split`` (fold counts), ``classes`` and ``result`` (the sorted
     model as text). Every write replaces its folder, so a rerun never appends.
     ``stop_lists``, when given, adds every list's words to the stop words.
+    Passing the ``run_id`` of a stopped run reruns it in its own folder.
     """
-    run_id, folder = new_run_folder(spark, job, root)
+    if run_id is None:
+        run_id, folder = new_run_folder(spark, job, root)
+    else:
+        folder = f"{(root or shared_root(spark)).rstrip('/')}/{job}/{run_id}"
     # The kept lines feed two outputs; they are cached for the second. A lost
     # cached block is rebuilt from the scan, and the counts are written below.
     kept = R.kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)

@@ -272,15 +272,22 @@ def total_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_variant_trigrams(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept trigrams that differ only in letter case, grouped by their lower-case form."""
+    """Kept trigrams that differ only in letter case, grouped by their lower-case form.
+
+    Groups are counted first; only the spellings of groups with two or more
+    of them are gathered, so no single-spelling trigram is ever collected.
+    """
     counts = _counts(spark, folder)
     spelled = counts.select(C.trigram_text("w1", "w2", "w3").alias("spelling"),
                             (F.col("r0") + F.col("r1")).alias("occ"))
-    g = spelled.groupBy(F.lower("spelling").alias("folded")).agg(
+    spelled = spelled.withColumn("folded", F.lower("spelling"))
+    shared = (spelled.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
+              .where(F.col("variants") >= 2))
+    g = spelled.join(shared, "folded", "left_semi").groupBy("folded").agg(
         F.count(F.lit(1)).alias("variants"),
         F.array_sort(F.collect_list("spelling")).alias("spellings"),
         F.sum("occ").cast("bigint").alias("occurrences"))
-    return g.where(F.col("variants") >= 2)
+    return g
 
 
 # ---- line-level reports ----------------------------------------------------

@@ -591,3 +591,44 @@ SELECT time_bucket(INTERVAL 1 HOUR, asked_at) AS window_start,
        time_bucket(INTERVAL 1 HOUR, asked_at) + INTERVAL 1 HOUR AS window_end,
        w1, w2, count(*)::BIGINT AS requests
 FROM req WHERE w2 IS NOT NULL GROUP BY ALL"""
+
+SEED_STABILITY = f"""
+WITH {LINE_FIELDS},
+seeded AS (
+  SELECT r.w1, r.w2, r.w3, r.occurrences, s.seed,
+         ('0x' || substr(md5(s.seed::VARCHAR || '|' || year_text || '|' || w1 || ' ' || w2 || ' ' || w3), 1, 8))::BIGINT % 2 AS sfold
+  FROM records r CROSS JOIN range(10) s(seed)),
+scounts AS (
+  SELECT seed, w1, w2, w3, sum(CASE WHEN sfold = 0 THEN occurrences ELSE 0 END) AS r0,
+         sum(CASE WHEN sfold = 1 THEN occurrences ELSE 0 END) AS r1
+  FROM seeded GROUP BY ALL),
+sclasses AS (
+  SELECT seed, r, count(*) AS nr, sum(other) AS tr
+  FROM (SELECT seed, r0 AS r, r1 AS other FROM scounts UNION ALL SELECT seed, r1, r0 FROM scounts)
+  GROUP BY ALL),
+stotal AS (SELECT seed, sum(r0 + r1) AS n FROM scounts GROUP BY seed),
+smodel AS (
+  SELECT c.seed, w1, w2, w3, (tr::DOUBLE / n) / nr AS p
+  FROM scounts c JOIN sclasses k ON k.seed = c.seed AND k.r = c.r0 + c.r1
+  JOIN stotal t ON t.seed = c.seed),
+stats AS (
+  SELECT w1, w2, w3, count(*) AS runs, min(p) AS min_probability, max(p) AS max_probability,
+         avg(p) AS mean_probability
+  FROM smodel GROUP BY ALL)
+SELECT t.w1, t.w2, t.w3, coalesce(runs, 0)::INTEGER AS runs, min_probability, max_probability,
+       mean_probability
+FROM (SELECT DISTINCT w1, w2, w3 FROM records) t LEFT JOIN stats USING (w1, w2, w3)"""
+
+NEXT_WORD_HIT_RATE = f"""
+WITH {LINE_FIELDS.replace("FROM records GROUP BY w1, w2, w3)", "FROM yr WHERE y < 2000 GROUP BY w1, w2, w3)").replace("counts AS (", "yr AS (SELECT *, CASE WHEN regexp_full_match(year_text, '[+-]?[0-9]+') THEN TRY_CAST(year_text AS BIGINT) END AS y FROM records WHERE regexp_full_match(year_text, '[+-]?[0-9]+') AND TRY_CAST(year_text AS BIGINT) IS NOT NULL),\ncounts AS (")},
+{CLASSES_AND_MODEL},
+top AS (
+  SELECT w1, w2, w3 FROM (
+    SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3) AS rk FROM model)
+  WHERE rk <= 5),
+test AS (
+  SELECT DISTINCT w1, w2, w3 FROM yr
+  WHERE y >= 2000 AND (w1, w2) IN (SELECT (w1, w2) FROM model))
+SELECT count(*)::BIGINT AS tested, count(top.w3)::BIGINT AS hits,
+       CASE WHEN count(*) > 0 THEN count(top.w3)::DOUBLE / count(*) END AS hit_rate
+FROM test LEFT JOIN top USING (w1, w2, w3)"""
