@@ -195,10 +195,10 @@ def join_nr_tr(nr: DataFrame, tr: DataFrame) -> DataFrame:
 def attach_corpus_total(stats: DataFrame, total: DataFrame) -> DataFrame:
     """Attach the scalar N (a one-row table with column n) to every row.
 
-    ``total`` is a global aggregate, exactly one row, so it is broadcast and
-    every row of ``stats`` meets that single row.
+    N enters as a scalar subquery: Spark computes the one-row aggregate once
+    and every task reads the value, so no join is planned.
     """
-    return stats.join(F.broadcast(total.select("n")), how="inner", on=F.lit(True))
+    return stats.withColumn("n", total.select("n").scalar())
 
 
 def drop_unsupported(stats: DataFrame) -> DataFrame:
