@@ -24,7 +24,7 @@ from heldout.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ngram_lines")
+    return read_table(spark, folder, "ngram_lines", spark.sparkContext.defaultParallelism)
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:

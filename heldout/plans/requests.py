@@ -23,7 +23,8 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, folder: str) -> DataFrame:
-    return J.model_from_lines(spark, read_table(spark, folder, "ngram_lines")).model
+    lines = read_table(spark, folder, "ngram_lines", spark.sparkContext.defaultParallelism)
+    return J.model_from_lines(spark, lines).model
 
 
 def lookup_requests_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as plain DuckDB queries over the input tables.
+"""SQL statements of what the jobs return, as plain DuckDB queries over the input tables.
 
 Each constant states, in SQL, what one job returns when the tables are
 registered as views under their own names (``ngram_lines``,

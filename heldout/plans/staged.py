@@ -228,7 +228,8 @@ def saved_model(run: StagedRun) -> DataFrame:
 
 def staged_deleted_estimation(spark: SparkSession, folder: str) -> DataFrame:
     """The estimation model of the raw lines, produced through thirteen saved stages."""
-    run = run_staged(spark, read_table(spark, folder, "ngram_lines"))
+    lines = read_table(spark, folder, "ngram_lines", spark.sparkContext.defaultParallelism)
+    run = run_staged(spark, lines)
     return saved_model(run)
 
 

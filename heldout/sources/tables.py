@@ -53,9 +53,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder`` under its declared schema.
+
+    With ``min_partitions``, a table stored in fewer splits than that (one
+    large row group, say) is spread round-robin first, so the row-level work
+    after the scan uses every core; a table of many files is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
