@@ -131,6 +131,23 @@ def sort_model(model: DataFrame, by: list[str] | None = None) -> DataFrame:
     return model.orderBy(*(F.col(k) for k in (by or [])), *model_order())
 
 
+def deleted_estimation(records: DataFrame, seed: int | str = 42,
+                       by: list[str] | None = None) -> DataFrame:
+    """The whole estimate as one lazy plan: records in, sorted model out.
+
+    ``records`` has ``w1, w2, w3, record_key, occurrences`` (and the ``by``
+    columns). The class table is joined by broadcast without a row count:
+    its size has a proven bound, since a fold whose counts take d distinct
+    values holds at least d(d - 1)/2 occurrences, so it has at most about
+    2 * sqrt(2N) rows (some 3 million for N = 10^12). The jobs in
+    :mod:`heldout.plans.estimation` write the counts and the class table
+    first and also check the count before broadcasting.
+    """
+    counts = fold_counts(assign_fold(records, seed), by)
+    classes = class_probabilities(frequency_class_table(counts, by), by)
+    return sort_model(estimate(counts, F.broadcast(classes), by), by)
+
+
 # ---- the staged operators --------------------------------------------------
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from heldout.operators import estimate as E
 from heldout.operators import records as R
+from heldout.plans import estimation as J
 from heldout.sources.stage_text import model_line
+from heldout.sources.tables import read_table
+from tests.conftest import data_dir
 
 # Seven trigrams with fixed folds, worked out by hand.
 FOLDED = [
@@ -159,3 +162,10 @@ def test_fold_is_independent_of_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     folds = [r["fold"] for r in a.collect()]
     assert 800 < sum(folds) < 1200
+
+
+def test_one_plan_estimate_equals_the_job(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "ngram_lines")
+    fused = E.deleted_estimation(R.line_records(R.kept_lines(lines)))
+    assert [tuple(r) for r in fused.collect()] == [
+        tuple(r) for r in J.model_from_lines(spark, lines).sorted().collect()]
