@@ -57,25 +57,31 @@ def kept_ngram(ngram: str | Column = "ngram", script: str = "latin",
 
     The first character is a letter of ``script`` and no line break occurs;
     with trailing spaces cut, single spaces split it into exactly three parts;
-    each part has ``min_len`` code points or more; none is a stop word.
+    each part has ``min_len`` code points or more; none is a stop word. The
+    stop-word hash lookups come right after the part count, since they reject
+    most lines of a real corpus and the tests after them then never run.
     """
     ng = C.col(ngram)
     parts = C.trigram_parts(ng)
     words = [F.get(parts, i) for i in range(3)]
-    return (C.leading_script(ng, script)
-            & C.has_three_parts(parts)
+    return (C.has_three_parts(parts)
+            & C.no_stopword(words, stopwords)
             & C.min_length_ok(words, min_len)
-            & C.no_stopword(words, stopwords))
+            & C.leading_script(ng, script))
 
 
 def kept_words(w1: str | Column = "w1", w2: str | Column = "w2", w3: str | Column = "w3",
                script: str = "latin", stopwords: Iterable[str] = DEFAULT_STOPWORDS,
                min_len: int = 2) -> Column:
-    """The same filters for a trigram that is already split into words."""
+    """The same filters for a trigram that is already split into words.
+
+    The stop-word test comes first: it is a hash lookup and rejects most
+    trigrams of running text, so the later tests rarely run.
+    """
     words = [C.col(w1), C.col(w2), C.col(w3)]
-    return (C.leading_script(C.trigram_text(*words), script)
+    return (C.no_stopword(words, stopwords)
             & C.min_length_ok(words, min_len)
-            & C.no_stopword(words, stopwords))
+            & C.leading_script(C.trigram_text(*words), script))
 
 
 def count_problem(n_fields: Column, count_text: Column) -> Column:
@@ -193,19 +199,20 @@ def document_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Tokens are maximal runs of characters other than space, tab, CR and LF;
     three consecutive tokens of one document form an occurrence. NULL text
-    or fewer than three tokens gives none. When the input has fewer splits
-    than ``min_partitions`` (one large row group, say), the documents are
-    spread first so that tokenising runs in parallel.
+    or fewer than three tokens gives none. The occurrences are the token
+    array zipped with itself shifted by one and two, all built-in array
+    functions, so the whole step is generated code. When the input has fewer
+    splits than ``min_partitions`` (one large row group, say), the documents
+    are spread first so that tokenising runs in parallel.
     """
     if min_partitions and docs.rdd.getNumPartitions() < min_partitions:
         docs = docs.repartition(min_partitions)
-    toks = docs.select(F.col(id_col).alias("_id"),
-                       tokens(F.col(text_col)).alias("t"))
-    toks = toks.where(F.size("t") >= 3)
-    tri = F.transform(F.sequence(F.lit(0), F.size("t") - 3),
-                      lambda i: F.struct(F.get("t", i).alias("w1"), F.get("t", i + 1).alias("w2"),
-                                         F.get("t", i + 2).alias("w3")))
-    return toks.select(F.col("_id").alias(id_col), F.inline(tri))
+    toks = docs.select(F.col(id_col).alias("_id"), tokens(F.col(text_col)).alias("t"))
+    n = F.size("t")
+    enough = n >= 3
+    shifted = toks.select("_id", *(F.when(enough, F.slice("t", i + 1, n - 2)).alias(f"w{i + 1}")
+                                   for i in range(3)))
+    return shifted.select(F.col("_id").alias(id_col), F.inline(F.arrays_zip("w1", "w2", "w3")))
 
 
 def ngram_records_from_text(docs: DataFrame, id_col: str = "doc_id",
@@ -221,43 +228,13 @@ def ngram_records_from_text(docs: DataFrame, id_col: str = "doc_id",
 
 def document_records(docs: DataFrame, script: str = "latin",
                      stopwords: Iterable[str] = DEFAULT_STOPWORDS,
-                     min_partitions: int | None = None, min_len: int = 2) -> DataFrame:
+                     min_partitions: int | None = None) -> DataFrame:
     """Kept trigram records of prose, one per occurrence, keyed by the document id.
 
-    The filters are decided per token before any row is made: each token is
-    checked once (length, stop word, no line break, and whether it may start
-    a trigram), and only the start positions whose three tokens pass become
-    rows. Repeats of a trigram within a document share the record key and
-    hence the fold, so counting occurrences one by one equals counting them
-    per document.
+    Repeats of a trigram within a document share the record key and hence the
+    fold, so counting occurrences one by one equals counting them per document.
     """
-    if min_partitions and docs.rdd.getNumPartitions() < min_partitions:
-        docs = docs.repartition(min_partitions)
-    stops = list(stopwords)
-    lo_hi = C.SCRIPT_RANGES[script]
-    toks = docs.select(F.col("doc_id"),
-                       tokens(F.col("text")).alias("t"))
-    toks = toks.where(F.size("t") >= 3)
-
-    def word_ok(w: Column) -> Column:
-        return ((F.length(w) >= min_len) & ~w.isin(stops)
-                & ~w.rlike("[" + C.LINE_BREAK_CLASS + "]"))
-
-    def starts_ok(w: Column) -> Column:
-        code = F.ascii(w)
-        cond = F.lit(False)
-        for lo, hi in lo_hi:
-            cond = cond | code.between(lo, hi)
-        return cond
-
-    checked = toks.select("doc_id", "t", F.transform("t", word_ok).alias("ok"),
-                          F.transform("t", starts_ok).alias("first"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("t") - 3),
-                      lambda i: F.get("first", i) & F.get("ok", i) & F.get("ok", i + 1)
-                      & F.get("ok", i + 2))
-    tri = F.transform(starts, lambda i: F.struct(F.get("t", i).alias("w1"),
-                                                 F.get("t", i + 1).alias("w2"),
-                                                 F.get("t", i + 2).alias("w3")))
-    occ = checked.select("doc_id", F.inline(tri))
+    occ = document_occurrences(docs, "doc_id", "text", min_partitions)
+    occ = occ.where(kept_words("w1", "w2", "w3", script, stopwords))
     return occ.select(*KEY, F.col("doc_id").cast("string").alias("record_key"),
                       F.lit(1).cast("bigint").alias("occurrences"))
