@@ -15,7 +15,6 @@ keys are skewed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -165,12 +164,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """
     limit = max_broadcast_rows(df.sparkSession) if max_rows is None else max_rows
     return F.broadcast(df) if df.count() <= limit else df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for checks that open files directly."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))

@@ -17,17 +17,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from heldout.functions import columns as C
 
 KEY_FIELD = "trigram"
 
 
-def _text(c: Column, dtype: DataType) -> Column:
-    return c.cast("string")
-
-
 def stage_line(df: DataFrame, trigram: bool = True) -> Column:
     """The TSV line of a row; ``w1, w2, w3`` become one space-joined first field."""
     names = df.columns
@@ -36,8 +32,7 @@ def stage_line(df: DataFrame, trigram: bool = True) -> Column:
     if trigram and all(w in names for w in ("w1", "w2", "w3")):
         parts.append(C.trigram_text("w1", "w2", "w3"))
         rest = [n for n in names if n not in ("w1", "w2", "w3")]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts.extend(_text(F.col(n), types[n]) for n in rest)
+    parts.extend(F.col(n).cast("string") for n in rest)
     return F.concat_ws(C.TAB, *parts)
 
 
@@ -74,7 +69,7 @@ def read_stage_tsv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
         if isinstance(f.dataType, LongType):
             v = C.ascii_long(text)
         elif isinstance(f.dataType, DoubleType):
-            v = F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+            v = F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
         elif isinstance(f.dataType, StringType):
             v = text
         else:
@@ -85,8 +80,7 @@ def read_stage_tsv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
 
 
 # A decimal or E-notation double as Java writes it (no NaN or Infinity).
-_DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-DOUBLE_TEXT = _DOUBLE_TEXT
+DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def model_line(probability_col: str = "probability") -> Column:

@@ -169,3 +169,22 @@ def test_one_plan_estimate_equals_the_job(spark):
     fused = E.deleted_estimation(R.line_records(R.kept_lines(lines)))
     assert [tuple(r) for r in fused.collect()] == [
         tuple(r) for r in J.model_from_lines(spark, lines).sorted().collect()]
+
+
+def test_model_laws(spark):
+    lines = read_table(spark, data_dir("odd"), "ngram_lines")
+    counts = J.line_fold_counts(lines)
+    classes = E.class_probabilities(E.frequency_class_table(counts))
+    model = E.estimate(counts, classes)
+    swapped = counts.select("w1", "w2", "w3", F.col("r1").alias("r0"), F.col("r0").alias("r1"))
+    model_swapped = E.estimate(swapped, E.class_probabilities(E.frequency_class_table(swapped)))
+    assert sorted(model.collect()) == sorted(model_swapped.collect())
+    with_r = model.join(counts, ["w1", "w2", "w3"]).select((F.col("r0") + F.col("r1")).alias("r"),
+                                                          "probability")
+    per_r = with_r.groupBy("r").agg(F.countDistinct("probability").alias("values"),
+                                    F.min("probability").alias("lo"),
+                                    F.max("probability").alias("hi")).collect()
+    assert all(r["values"] == 1 and 0.0 <= r["lo"] <= r["hi"] <= 1.0 for r in per_r)
+    total = E.corpus_total(counts).first()["n"]
+    table = E.frequency_class_table(counts).agg(F.sum("nr").alias("nr"), F.sum("tr").alias("tr")).first()
+    assert table["nr"] == 2 * counts.count() and table["tr"] == total
