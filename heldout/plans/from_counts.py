@@ -57,35 +57,30 @@ def class_table_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per corpus: rows, repeats, missing counts, kept records, N, trigrams, year range.
 
-    Two aggregations that each shuffle only per-corpus partial results: one
-    over the raw rows, one over the distinct rows (the distinct itself is the
-    only row-level shuffle).
+    One aggregation over the raw rows and one over the distinct rows; the
+    distinct trigram count is a distinct aggregate in the same pass, so the
+    row-level shuffles are the distinct itself and the trigram distinct.
     """
     rows = _rows(spark, folder)
     raw = rows.groupBy("corpus").agg(F.count(F.lit(1)).alias("rows"),
                                      F.min("year").alias("min_year"),
                                      F.max("year").alias("max_year"))
-    distinct = rows.dropDuplicates()
     kept = R.kept_ngram("ngram") & F.col("match_count").isNotNull()
     parts = R.C.trigram_parts("ngram")
-    per = (distinct.select("corpus", "match_count", kept.alias("kept"),
-                           F.when(kept, F.get(parts, 0)).alias("w1"),
-                           F.when(kept, F.get(parts, 1)).alias("w2"),
-                           F.when(kept, F.get(parts, 2)).alias("w3"))
+    per = (rows.dropDuplicates()
+           .select("corpus", "match_count", kept.alias("kept"),
+                   F.when(kept, F.struct(*(F.get(parts, i).alias(f"w{i + 1}") for i in range(3))))
+                   .alias("trigram"))
            .groupBy("corpus").agg(
                F.count(F.lit(1)).alias("distinct_rows"),
                F.count(F.when(F.col("match_count").isNull(), 1)).alias("null_counts"),
                F.count(F.when(F.col("kept"), 1)).alias("kept_records"),
                F.coalesce(F.sum(F.when(F.col("kept"), F.col("match_count"))), F.lit(0))
-                .cast("bigint").alias("n")))
-    trigrams = (distinct.where(kept).select("corpus", *(F.get(parts, i).alias(f"w{i + 1}")
-                                                        for i in range(3)))
-                .groupBy("corpus", "w1", "w2", "w3").agg(F.lit(1).alias("_one"))
-                .groupBy("corpus").agg(F.count(F.lit(1)).alias("trigrams")))
-    out = raw.join(per, "corpus").join(trigrams, "corpus", "left")
+                .cast("bigint").alias("n"),
+               F.count_distinct("trigram").alias("trigrams")))
+    out = raw.join(per, "corpus")
     return out.select("corpus", "rows", "distinct_rows", "null_counts", "kept_records", "n",
-                      F.coalesce("trigrams", F.lit(0)).cast("bigint").alias("trigrams"),
-                      "min_year", "max_year")
+                      F.col("trigrams").cast("bigint"), "min_year", "max_year")
 
 
 def approx_distinct_contexts_by_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heldout.functions import columns as C
 from heldout.operators import ranking as RK
 from heldout.plans import estimation as J
-from heldout.plans.workspace import broadcast_if_small, materialize, new_run_folder
+from heldout.plans.workspace import materialize, new_run_folder
 from heldout.sources.tables import read_table
 
 
@@ -57,12 +57,14 @@ def lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
 def unanswered(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Contexts asked about that the model cannot answer, with request count and first time.
 
-    The model's distinct contexts are one row per context, so the anti join
-    moves at most that many rows; it is broadcast only under the size limit.
+    The model's distinct contexts are not counted up front (that would be an
+    extra pass over the model); adaptive execution measures the shuffled
+    context table and broadcasts it when it is small, or keeps a shuffle join
+    and splits a skewed context such as ``She looked`` otherwise.
     """
     contexts = model.select("w1", "w2").distinct()
     req = requests.select("request_id", "w1", "w2", "asked_at")
-    missing = req.join(broadcast_if_small(contexts), ["w1", "w2"], "left_anti")
+    missing = req.join(contexts, ["w1", "w2"], "left_anti")
     return (missing.groupBy("w1", "w2")
                    .agg(F.count_distinct("request_id").alias("requests"),
                         F.min("asked_at").alias("first_asked")))
