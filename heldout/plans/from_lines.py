@@ -20,7 +20,7 @@ from heldout.plans import estimation as J
 from heldout.plans.workspace import (broadcast_if_small, materialize, new_run_folder,
                                      scratch_folder)
 from heldout.sources.stage_text import model_line, write_model_text
-from heldout.sources.tables import read_table
+from heldout.sources.tables import TYPED_LINES, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +68,16 @@ def ngram_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_lines_to_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct raw line parsed once into typed columns, saved as Parquet."""
+    """Every distinct raw line parsed once into typed columns, saved as Parquet.
+
+    The table is written and read back under the declared ``TYPED_LINES``
+    schema, never an inferred one.
+    """
     typed = R.ngram_lines_to_records(_lines(spark, folder))
+    typed = typed.select(*(F.col(f.name).cast(f.dataType) for f in TYPED_LINES.fields))
     _, run = new_run_folder(spark, "records")
-    return materialize(typed, f"{run}/records")
+    typed.write.mode("overwrite").parquet(f"{run}/records")
+    return spark.read.schema(TYPED_LINES).parquet(f"{run}/records")
 
 
 def parse_ngram_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ here instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 
@@ -33,6 +33,12 @@ LOOKUP_PAIRS = _schema(("request_id", LongType()), ("w1", StringType()), ("w2",
                        ("k", IntegerType()), ("asked_at", TimestampType()),
                        ("received_at", TimestampType()))
 
+# The typed form of the raw lines, written once so later jobs skip parsing.
+TYPED_LINES = _schema(("shard", StringType()), ("line_key", LongType()), ("ngram", StringType()),
+                      ("year", IntegerType()), ("match_count", LongType()),
+                      ("page_count", LongType()), ("volume_count", LongType()),
+                      ("n_fields", IntegerType()), ("well_formed", BooleanType()))
+
 STOP_LISTS = _schema(("list_name", StringType()), ("word", StringType()))
 
 DOCUMENTS = _schema(("doc_id", LongType()), ("text", StringType()), ("lang", StringType()),
