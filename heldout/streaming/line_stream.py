@@ -31,7 +31,7 @@ from heldout.operators import estimate as E
 from heldout.operators import records as R
 from heldout.plans.workspace import new_run_folder
 from heldout.sources.tables import stream_table
-from heldout.streaming.sinks import batches_before, read_batches, write_batch
+from heldout.streaming.sinks import batches_before, prefer_disk_state, read_batches, write_batch
 
 KEY = R.KEY
 DELTA_DDL = "w1 string, w2 string, w3 string, r0 bigint, r1 bigint, records bigint"
@@ -132,6 +132,7 @@ def run_line_stream(spark: SparkSession, folder: str, root: str | None = None,
     if tables is None:
         _, job_folder = new_run_folder(spark, "line-stream", root)
         tables = LineStreamTables(spark, job_folder)
+    prefer_disk_state(spark)
     lines = stream_table(spark, folder, "ngram_lines", max_files_per_trigger)
     fresh = lines.dropDuplicates(["shard", "line_key"])
     query = (fresh.writeStream

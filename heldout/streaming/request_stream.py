@@ -21,7 +21,7 @@ from heldout.plans import estimation as J
 from heldout.plans.saved_runs import ATTEMPT, run_status
 from heldout.plans.workspace import new_run_folder
 from heldout.sources.tables import read_table, stream_table
-from heldout.streaming.sinks import batches_before, read_batches, write_batch
+from heldout.streaming.sinks import batches_before, prefer_disk_state, read_batches, write_batch
 
 ANSWER_DDL = "request_id bigint, rank int, w3 string, probability double"
 REQUEST_DDL = ("request_id bigint, w1 string, w2 string, k_effective int, valid boolean, "
@@ -35,6 +35,7 @@ WINDOW_DDL = "window_start timestamp, window_end timestamp, w1 string, w2 string
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    prefer_disk_state(stream.sparkSession)
     query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

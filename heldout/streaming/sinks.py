@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 from heldout.plans.workspace import path_exists
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    The deduplicating streams remember every line key or request id they have
+    seen; RocksDB keeps that state on local disk with checkpointed changes
+    instead of on the JVM heap, so it can grow past executor memory.
+    """
+    if spark.conf.get(_PROVIDER_CONF, None) is None:
+        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
