@@ -155,13 +155,22 @@ def run_documents_job(spark: SparkSession, docs: DataFrame, root: str | None = N
     return run
 
 
-def per_fold_model(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def per_fold_model(spark: SparkSession, lines: DataFrame, root: str | None = None,
+                   seed: int | str = 42) -> DataFrame:
     """Deleted estimation with each fold's statistics looked up at that fold's own count.
 
     Nr = N0[r0] + N1[r1], Tr = T01[r0] + T10[r1]; Nr = 0 drops the trigram.
+    Like the main job it writes the quarantine, the fold counts and the
+    four per-fold class tables under its own run folder.
     """
-    folder = scratch_folder(spark, "per-fold")
-    counts = materialize(line_fold_counts(lines), f"{folder}/split")
+    _, folder = new_run_folder(spark, "estimation-per-fold", root)
+    kept = R.kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        R.line_quarantine(kept).write.mode("overwrite").parquet(f"{folder}/quarantine")
+        counts = materialize(E.fold_counts(E.assign_fold(R.line_records(kept), seed)),
+                             f"{folder}/split")
+    finally:
+        kept.unpersist()
     wide = materialize(E.wide_class_stats(counts), f"{folder}/classes")
     total = E.corpus_total(counts)
     attached = E.attach_class_stat(counts, broadcast_if_small(wide), on="fold")
