@@ -246,6 +246,29 @@ def context_fanout(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("probability") == 0.0, 1)).alias("zero_rows"))
 
 
+def context_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each context's next word is under the model.
+
+    The model's probabilities are not normalised per context, so each
+    context's values are first scaled to sum to 1; the entropy in bits is then
+    log2(S) - (1/S) * sum(p * log2 p) over the context's rows with p > 0,
+    where S is their sum. One aggregation with partial sums per task, so a
+    context with millions of continuations never gathers them in one place.
+    Columns: w1, w2, continuations, probability_sum, entropy_bits (NULL when
+    every probability of the context is 0).
+    """
+    model = _model(spark, folder)
+    p = F.col("probability")
+    g = model.groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).alias("continuations"),
+        F.sum(p).alias("probability_sum"),
+        F.sum(F.when(p > 0, p * F.log2(p))).alias("_plogp"))
+    s = F.col("probability_sum")
+    h = F.log2(s) - F.col("_plogp") / s
+    return g.select("w1", "w2", "continuations", "probability_sum",
+                    F.when(s > 0, F.greatest(h, F.lit(0.0))).alias("entropy_bits"))
+
+
 def _counts_with_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Fold counts with nr and tr of their total count (0 when the class is absent)."""
     counts = materialize(_counts(spark, folder), f"{scratch_folder(spark, 'counts')}/split")

@@ -87,3 +87,22 @@ def test_hourly_demand_counts_every_request_once(spark):
     got = norm_rows(request_stream.streaming_demand_windows(spark, FOLDER).collect())
     expected = norm_rows(duck(FOLDER).execute(sql.HOURLY_DEMAND).fetchall())
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_context_entropy_against_direct_computation(spark):
+    got = {(r["w1"], r["w2"]): r for r in from_lines.context_entropy(spark, FOLDER).collect()}
+    model = J.model_from_lines(spark, read_table(spark, FOLDER, "ngram_lines")).model.collect()
+    groups: dict = {}
+    for r in model:
+        groups.setdefault((r["w1"], r["w2"]), []).append(r["probability"])
+    assert set(got) == set(groups)
+    for key, ps in groups.items():
+        total = sum(ps)
+        row = got[key]
+        assert row["continuations"] == len(ps)
+        assert math.isclose(row["probability_sum"], total, rel_tol=1e-12)
+        if total == 0:
+            assert row["entropy_bits"] is None
+        else:
+            h = -sum(p / total * math.log2(p / total) for p in ps if p > 0)
+            assert math.isclose(row["entropy_bits"], h, abs_tol=1e-9)
