@@ -18,6 +18,12 @@ tables keyed by batch id:
 The current fold counts are the sums of ``deltas``; N is their total; the
 class table is the sums of ``class_deltas`` over the classes that still
 hold a trigram.
+
+Every ``compact_every`` batches the counts so far are written as a snapshot
+(``snapshots/upto=<batch>``). A batch finds the earlier counts of the
+trigrams it touches in the latest snapshot plus the few deltas after it, so
+its cost is bounded by the size of the counts table, not by the length of
+the stream's history.
 """
 
 from __future__ import annotations
@@ -29,9 +35,9 @@ from pyspark.sql import functions as F
 
 from heldout.operators import estimate as E
 from heldout.operators import records as R
-from heldout.plans.workspace import new_run_folder
+from heldout.plans.workspace import list_dirs, new_run_folder, path_exists
 from heldout.sources.tables import stream_table
-from heldout.streaming.sinks import batches_before, prefer_disk_state, read_batches, write_batch
+from heldout.streaming.sinks import prefer_disk_state, read_batches, write_batch
 
 KEY = R.KEY
 DELTA_DDL = "w1 string, w2 string, w3 string, r0 bigint, r1 bigint, records bigint"
@@ -62,12 +68,37 @@ class LineStreamTables:
     def checkpoint(self) -> str:
         return f"{self.folder}/_checkpoint"
 
-    def fold_counts(self) -> DataFrame:
+    @property
+    def snapshots(self) -> str:
+        return f"{self.folder}/snapshots"
+
+    def latest_snapshot(self, before: int | None = None) -> int | None:
+        """The highest committed snapshot batch below ``before`` (any, if None)."""
+        done = []
+        for name in list_dirs(self.spark, self.snapshots):
+            if name.startswith("upto=") and path_exists(
+                    self.spark, f"{self.snapshots}/{name}/_SUCCESS"):
+                upto = int(name[len("upto="):])
+                if before is None or upto < before:
+                    done.append(upto)
+        return max(done) if done else None
+
+    def counts_before(self, batch_id: int | None = None) -> DataFrame:
+        """Per trigram r0, r1 and records of all batches below ``batch_id`` (all, if None)."""
+        snap = self.latest_snapshot(batch_id)
         d = read_batches(self.spark, self.deltas, DELTA_DDL)
-        g = d.groupBy(*KEY).agg(F.sum("r0").cast("bigint").alias("r0"),
-                                F.sum("r1").cast("bigint").alias("r1"),
-                                F.sum("records").alias("_records"))
-        return g.where(F.col("_records") > 0).select(*KEY, "r0", "r1")
+        if batch_id is not None:
+            d = d.where(F.col("batch_id") < batch_id)
+        parts = d.drop("batch_id")
+        if snap is not None:
+            parts = (self.spark.read.parquet(f"{self.snapshots}/upto={snap}")
+                     .unionByName(d.where(F.col("batch_id") > snap).drop("batch_id")))
+        return parts.groupBy(*KEY).agg(F.sum("r0").cast("bigint").alias("r0"),
+                                       F.sum("r1").cast("bigint").alias("r1"),
+                                       F.sum("records").cast("bigint").alias("records"))
+
+    def fold_counts(self) -> DataFrame:
+        return self.counts_before().where(F.col("records") > 0).select(*KEY, "r0", "r1")
 
     def corpus_total(self) -> DataFrame:
         d = read_batches(self.spark, self.deltas, DELTA_DDL)
@@ -92,7 +123,7 @@ def _class_rows(counts: DataFrame, sign: int) -> DataFrame:
 
 
 def process_line_batch(batch: DataFrame, batch_id: int, tables: LineStreamTables,
-                       seed: int | str = 42) -> None:
+                       seed: int | str = 42, compact_every: int = 10) -> None:
     """Apply one micro-batch of new (already deduplicated) lines to the three tables."""
     spark = batch.sparkSession
     kept = R.kept_lines(batch, dedup=False).persist()
@@ -104,10 +135,8 @@ def process_line_batch(batch: DataFrame, batch_id: int, tables: LineStreamTables
             F.sum(F.when(F.col("fold") == 1, F.col("occurrences")).otherwise(0)).cast("bigint").alias("r1"),
             F.count(F.lit(1)).alias("records"))
         # Counts of the touched trigrams before this batch.
-        before = (batches_before(spark, tables.deltas, DELTA_DDL, batch_id)
+        before = (tables.counts_before(batch_id)
                   .join(delta.select(*KEY), KEY, "left_semi")
-                  .groupBy(*KEY).agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"),
-                                     F.sum("records").alias("records"))
                   .where(F.col("records") > 0))
         after = (delta.unionByName(before).groupBy(*KEY)
                  .agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1")))
@@ -116,13 +145,17 @@ def process_line_batch(batch: DataFrame, batch_id: int, tables: LineStreamTables
                                          F.sum("tr").cast("bigint").alias("tr")))
         write_batch(class_delta, tables.class_deltas, batch_id)
         write_batch(delta, tables.deltas, batch_id)
+        snapshot = f"{tables.snapshots}/upto={batch_id}"
+        if (batch_id + 1) % compact_every == 0 and not path_exists(spark, f"{snapshot}/_SUCCESS"):
+            tables.counts_before(batch_id + 1).write.mode("overwrite").parquet(snapshot)
     finally:
         kept.unpersist()
 
 
 def run_line_stream(spark: SparkSession, folder: str, root: str | None = None,
                     tables: LineStreamTables | None = None,
-                    max_files_per_trigger: int | None = None) -> LineStreamTables:
+                    max_files_per_trigger: int | None = None,
+                    compact_every: int = 10) -> LineStreamTables:
     """Stream ``ngram_lines`` of ``folder`` through the tables until no new file is left.
 
     Passing the ``tables`` of an earlier run continues it from its checkpoint.
@@ -136,7 +169,8 @@ def run_line_stream(spark: SparkSession, folder: str, root: str | None = None,
     lines = stream_table(spark, folder, "ngram_lines", max_files_per_trigger)
     fresh = lines.dropDuplicates(["shard", "line_key"])
     query = (fresh.writeStream
-             .foreachBatch(lambda df, bid: process_line_batch(df, bid, tables))
+             .foreachBatch(lambda df, bid: process_line_batch(df, bid, tables,
+                                                              compact_every=compact_every))
              .option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -46,10 +46,12 @@ def test_line_stream_across_batches_and_restart(spark, lines):
     # Three files of lines, then a fourth that re-delivers some of them.
     first = lines.where(F.col("line_key") % 7 != 0)
     _write_parts(first, src, "ngram_lines", 3, "line_key")
-    tables = line_stream.run_line_stream(spark, src, max_files_per_trigger=1)
+    tables = line_stream.run_line_stream(spark, src, max_files_per_trigger=1, compact_every=2)
     again = lines.where(F.col("line_key") % 7 == 0).unionByName(lines.where(F.col("line_key") < 200))
     again.coalesce(1).write.mode("append").parquet(f"{src}/ngram_lines.parquet")
-    tables = line_stream.run_line_stream(spark, src, tables=tables, max_files_per_trigger=1)
+    tables = line_stream.run_line_stream(spark, src, tables=tables, max_files_per_trigger=1,
+                                         compact_every=2)
+    assert tables.latest_snapshot() is not None
 
     assert _sorted(tables.fold_counts()) == _sorted(_batch_counts(lines))
     assert _sorted(tables.class_table()) == _sorted(E.frequency_class_table(_batch_counts(lines)))
