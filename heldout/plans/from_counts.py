@@ -14,7 +14,7 @@ from heldout.operators import estimate as E
 from heldout.operators import ranking as RK
 from heldout.operators import records as R
 from heldout.plans import estimation as J
-from heldout.plans.workspace import broadcast_if_small
+from heldout.plans.workspace import broadcast_if_small, shared_root
 from heldout.sources.tables import read_table
 
 # A corpus whose estimate is below this many contexts is counted exactly.
@@ -94,6 +94,7 @@ def approx_distinct_contexts_by_corpus(spark: SparkSession, folder: str) -> Data
     records = R.count_records(R.kept_count_rows(_rows(spark, folder)))
     approx = records.groupBy("corpus").agg(
         F.approx_count_distinct(F.concat_ws("\u0000", "w1", "w2"), 0.005).alias("estimate"))
+    shared_root(spark)  # makes sure the session has a checkpoint folder
     approx_m = approx.checkpoint(eager=True)
     small = approx_m.where(F.col("estimate") < int(EXACT_BELOW * 1.1)).select("corpus")
     exact = (records.join(broadcast_if_small(small), "corpus", "left_semi")
