@@ -22,8 +22,9 @@ from heldout.llm.words import PUNCTUATED, column_function, slices
 
 #: At most so many labelled examples are used, chosen by a hash of their ids.
 MAX_EXAMPLES = 20_000
-#: Words that tell the labels apart: how many, their least chi-squared value and least share of examples.
-MAX_WORDS, LEAST_CHI2, LEAST_SHARE = 1024, 15.0, 0.002
+#: Words that tell the labels apart: how many, their least chi-squared value (absolute, and per example,
+#: so that faint but certain differences don't count either) and their least share of examples.
+MAX_WORDS, LEAST_CHI2, LEAST_CHI2_EACH, LEAST_SHARE = 1024, 15.0, 0.005, 0.002
 NEIGHBOURS = 25
 #: Votes of the base rate, so that faint resemblance alone decides nothing.
 PRIOR_VOTES = 1.0
@@ -151,7 +152,7 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     chi2 = total * (a * total - n * toxic) ** 2 / F.greatest(n * (total - n) * (toxic * (total - toxic)), F.lit(1)).cast("double")
     telling = (examples.select("toxic", F.explode(column_function(_distinct_words, "array<bigint>")("text")).alias("word"))
                .groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
-               .where((n >= max(3, LEAST_SHARE * total)) & (chi2 >= LEAST_CHI2))
+               .where((n >= max(3, LEAST_SHARE * total)) & (chi2 >= max(LEAST_CHI2, LEAST_CHI2_EACH * total)))
                .orderBy(chi2.desc(), "word").limit(MAX_WORDS).collect())
     words = np.sort(np.array([r.word for r in telling], np.int64).view(np.uint64))
     sent = spark.sparkContext.broadcast(words)
