@@ -91,8 +91,12 @@ class Texts:
         return self.hashed(*self.spans)
 
     def hashed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed(self.between(starts, ends))
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The polynomial of the bytes from each start to its end."""
         _grow(len(self.data) + 1)
-        return mixed((self._running[ends] - self._running[starts]) * _inverses[starts])
+        return (self._running[ends] - self._running[starts]) * _inverses[starts]
 
     @cached_property
     def _running(self) -> np.ndarray:
