@@ -47,7 +47,7 @@ def _repeated_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(texts.data == 10)
     starts = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(texts.data)]
-    ends = np.append(starts[1:], len(texts.data))
+    ends = np.append(starts[1:], len(texts.data))[: len(starts)]
     ends = ends - (texts.data[ends - 1] == 10)
     at = texts.spans[0]
     full = np.searchsorted(at, ends) > np.searchsorted(at, starts)
