@@ -103,7 +103,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
     2**53). Ties go to the smaller vec_id; repeated rows count as one; vectors
     of another length are never compared. Returns query_id, rank, vec_id, score.
     """
-    vectors, queries = (x.select("vec_id", "vector").dropDuplicates(["vec_id"]) for x in (vectors, queries))
+    # As many partitions as blocks, so that small tables spread over the cluster too.
+    vectors, queries = (x.select("vec_id", "vector").repartition(x.count() // n + 1, "vec_id").dropDuplicates(["vec_id"])
+                        for x, n in ((vectors, BLOCK), (queries, QUERIES)))
     # A bounded sample: PIVOTS vectors, spread by a hash of their ids.
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots, pivot_ids = {}, {}
@@ -111,7 +113,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
         pivots[dim] = np.array([r.vector for r in rows if len(r.vector) == dim], np.float64).reshape(-1, dim)
         pivot_ids[dim] = np.array([r.vec_id for r in rows if len(r.vector) == dim], np.int64)
     blocks = vectors.mapInArrow(_packer(pivots, BLOCK), _PACKED)
-    asked = queries.repartition(queries.count() // QUERIES + 1).mapInArrow(_packer(pivots, QUERIES), _PACKED).select(
+    asked = queries.mapInArrow(_packer(pivots, QUERIES), _PACKED).select(
         F.col("dim").alias("query_dim"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("distances").alias("query_distances"))
     found = blocks.crossJoin(asked).where("dim = query_dim and dim > 0").mapInArrow(
         _searcher(pivots, pivot_ids, k), "query_id bigint, vec_id bigint, score bigint")
