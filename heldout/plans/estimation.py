@@ -30,6 +30,7 @@ from heldout.operators import records as R
 from heldout.operators.filters import clean_stop_list, drop_extra_stopwords
 from heldout.plans.workspace import (broadcast_if_small, materialize, new_run_folder,
                                      scratch_folder, shared_root)
+from heldout.sources.sequencefile import read_ngram_sequencefile
 from heldout.sources.stage_text import write_model_text
 
 
@@ -99,12 +100,13 @@ def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None
         folder = f"{(root or shared_root(spark)).rstrip('/')}/{job}/{run_id}"
     # The kept lines feed two outputs; they are cached for the second. A lost
     # cached block is rebuilt from the scan, and the counts are written below.
-    kept = R.kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = R.kept_lines(lines)
+    if stop_lists is not None:
+        kept = drop_extra_stopwords(kept, clean_stop_list(stop_lists))
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         R.line_quarantine(kept).write.mode("overwrite").parquet(f"{folder}/quarantine")
         records = R.line_records(kept)
-        if stop_lists is not None:
-            records = drop_extra_stopwords(records, clean_stop_list(stop_lists))
         counts = E.fold_counts(E.assign_fold(records, seed))
         run = build_model(spark, counts, folder, run_id=run_id)
     finally:
@@ -113,6 +115,17 @@ def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None
     return run
 
 
+def sequencefiles_to_model_text(spark: SparkSession, source: str, target: str) -> str:
+    """Estimate from the SequenceFiles under ``source``; returns the folder of the published model text.
+
+    Each run writes to its own folder under ``target``, named by its start in
+    epoch milliseconds: the text in ``result``, bad lines in ``quarantine``.
+    """
+    parent, _, name = target.rstrip("/").rpartition("/")
+    run = run_lines_job(spark, read_ngram_sequencefile(spark, source), root=parent or "/", job=name)
+    return f"{run.folder}/result"
+
+
 def run_counts_job(spark: SparkSession, counts_rows: DataFrame, script: str = "latin",
                    per_corpus: bool = True, root: str | None = None,
                    job: str = "estimation-by-corpus") -> ModelRun:

@@ -305,11 +305,13 @@ def case_variant_trigrams(spark: SparkSession, folder: str) -> DataFrame:
 
     Groups are counted first; only the spellings of groups with two or more
     of them are gathered, so no single-spelling trigram is ever collected.
+    Lower case is taken character by character: a capital sigma at the end of a
+    word gives the same letter as elsewhere.
     """
     counts = _counts(spark, folder)
     spelled = counts.select(C.trigram_text("w1", "w2", "w3").alias("spelling"),
                             (F.col("r0") + F.col("r1")).alias("occ"))
-    spelled = spelled.withColumn("folded", F.lower("spelling"))
+    spelled = spelled.withColumn("folded", F.lower(F.translate("spelling", "Σİ", "σi")))
     shared = (spelled.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
               .where(F.col("variants") >= 2))
     g = spelled.join(shared, "folded", "left_semi").groupBy("folded").agg(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -56,7 +56,8 @@ def read_stage_tsv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
     raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
     fields = F.split("value", C.TAB, -1)
     cols: list[Column] = []
-    ok = F.size(fields) == width
+    # Some writers end every line in a TAB, as the published model does.
+    ok = (F.size(fields) == width) | ((F.size(fields) == width + 1) & (F.get(fields, width) == ""))
     pos = 0
     if lead:
         words = F.split(F.get(fields, 0), " ", -1)
@@ -95,6 +96,20 @@ def write_model_text(sorted_model: DataFrame, path: str) -> str:
     return path
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` with its position, from 0 over all files in name order.
+
+    Each split of a file is counted, and one row per split gives its offset.
+    """
+    split = ["file", "block"]
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    sizes = lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*split, (F.coalesce(before, F.lit(0)) - F.col("first")).alias("offset"))
+    return lines.join(offsets, split).select((F.col("id") + F.col("offset")).alias("position"), "line")
+
+
 COUNTS_SCHEMA = StructType([StructField("w1", StringType()), StructField("w2", StringType()),
                             StructField("w3", StringType()), StructField("r0", LongType()),
                             StructField("r1", LongType())])

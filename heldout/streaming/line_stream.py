@@ -167,7 +167,9 @@ def run_line_stream(spark: SparkSession, folder: str, root: str | None = None,
         tables = LineStreamTables(spark, job_folder)
     prefer_disk_state(spark)
     lines = stream_table(spark, folder, "ngram_lines", max_files_per_trigger)
-    fresh = lines.dropDuplicates(["shard", "line_key"])
+    # Only kept lines enter the state; copies of a line are equal, so the order of the two steps is free.
+    kept = R.with_line_fields(lines).where(R.kept_ngram()).select(*lines.columns)
+    fresh = kept.dropDuplicates(["shard", "line_key"])
     query = (fresh.writeStream
              .foreachBatch(lambda df, bid: process_line_batch(df, bid, tables,
                                                               compact_every=compact_every))
