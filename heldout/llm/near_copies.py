@@ -139,21 +139,20 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     neighbours of an id.
     """
     edges = scratch.keep(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("part")).where("id != part").distinct(), "edges")
-    state = None
     while True:
+        # A finished group: every id but the smallest has one link, and that to an id without one.
+        ends = edges.select("id", F.lit(1).alias("below"), F.lit(0).alias("above")).union(edges.select("part", F.lit(0), F.lit(1)))
+        if ends.groupBy("id").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1").isEmpty():
+            return edges
         both = edges.union(edges.select(F.col("part").alias("id"), F.col("id").alias("part")))
-        least = scratch.keep(both.groupBy("id").agg(F.least("id", F.min("part")).alias("least")), "least")
+        least = both.groupBy("id").agg(F.least("id", F.min("part")).alias("least"))
         large = scratch.keep(both.where("part > id").join(least, "id").select(F.col("part").alias("id"), F.col("least").alias("part"))
                              .union(least.where("least < id")).distinct(), "edges")
-        lower = scratch.keep(large.groupBy("id").agg(F.min("part").alias("least")), "least")
+        lower = large.groupBy("id").agg(F.min("part").alias("least"))
         small = scratch.keep(large.join(lower, "id").select(F.col("part").alias("id"), F.col("least").alias("part"))
                              .union(lower).where("id != part").distinct(), "edges")
-        now = small.agg(F.count("*"), F.sum(F.xxhash64("id", "part").cast("decimal(38)"))).first()
-        scratch.drop(edges, least, large, lower)
+        scratch.drop(edges, large)
         edges = small
-        if now == state:
-            return edges
-        state = now
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:

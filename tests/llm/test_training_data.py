@@ -87,6 +87,15 @@ def test_near_copies(spark, odd, none):
     assert near_copies.near_copy_classes(none).count() == 0
 
 
+def test_connected_groups(spark):
+    chain = [(i, i + 1) for i in range(1, 40)]
+    pairs = [*chain, (60, 50), (50, 55), (70, 70), (81, 80), (80, 81), (82, 81)]
+    got = near_copies.connected(spark.createDataFrame(pairs, "a long, b long"), near_copies.Scratch(spark)).collect()
+    assert {tuple(r) for r in got} == {(i, 1) for i in range(2, 41)} | {(55, 50), (60, 50), (81, 80), (82, 80)}
+    assert len(got) == 43
+    assert near_copies.connected(spark.createDataFrame([], "a long, b long"), near_copies.Scratch(spark)).isEmpty()
+
+
 def test_toxicity_learns_words(spark, odd, none):
     """Half of the made-up texts hold a marked word; held-out ones are found by it."""
     docs = spark.createDataFrame([(i, prose(i) + (" Zzgrr!" if i % 2 else "")) for i in range(1000, 1200)], "doc_id bigint, text string")
