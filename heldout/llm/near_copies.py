@@ -146,8 +146,8 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
             return edges
         both = edges.union(edges.select(F.col("part").alias("id"), F.col("id").alias("part")))
         least = both.groupBy("id").agg(F.least("id", F.min("part")).alias("least"))
-        large = scratch.keep(both.where("part > id").join(least, "id").select(F.col("part").alias("id"), F.col("least").alias("part"))
-                             .union(least.where("least < id")).distinct(), "edges")
+        large = scratch.keep(edges.join(least.withColumnRenamed("id", "part"), "part").select("id", F.col("least").alias("part"))
+                             .union(least.where("least < id")), "edges")
         lower = large.groupBy("id").agg(F.min("part").alias("least"))
         small = scratch.keep(large.join(lower, "id").select(F.col("part").alias("id"), F.col("least").alias("part"))
                              .union(lower).where("id != part").distinct(), "edges")
@@ -186,16 +186,18 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
             members = members.withColumn("part", F.col("id"))
         pairs, left = _meetings(members, scratch)
         found = scratch.keep(_verified(pairs, docs), "links")
-        links = found if links is None else scratch.keep(links.union(found).dropDuplicates(["a", "b"]), "links")
-        parts = connected(links, scratch)
+        # Known groups stand for the links that made them.
+        new = found.select("a", "b")
+        parts = connected(new if parts is None else new.union(parts), scratch)
+        links = found if links is None else links.union(found)
         # Prefixes that still hold texts of several groups.
         apart = (left.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")))
         mixed_keys = apart.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
         trees = firsts.select(F.col("doc_id").alias("id"), F.posexplode(f"keys{length}").alias("tree", "key"))
-        crowded = scratch.keep(trees.join(scratch.keep(mixed_keys.select("key"), "mixed"), "key", "left_semi").select("id", "tree"), "crowded")
+        crowded = scratch.keep(trees.join(mixed_keys, "key", "left_semi").select("id", "tree"), "crowded")
         if crowded.isEmpty():
             break
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    degree = links.dropDuplicates(["a", "b"]).select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     known = scratch.keep(same.join(parts, "id", "left").join(degree, "id", "left").select(
         "runs", F.coalesce("part", "id").alias("class_id"), "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
     return signed.select("doc_id", "runs").join(known, "runs", "left").select(
