@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.functions import columns as C
-from heldout.plans.workspace import broadcast_if_small, materialize
+from heldout.plans.workspace import broadcast_if_small, materialize, scratch_folder
 
 CONTEXT = ["w1", "w2"]
 
@@ -58,20 +58,24 @@ def lookup_contexts(model: DataFrame, contexts: DataFrame) -> DataFrame:
 def answer_requests(model: DataFrame, requests: DataFrame) -> DataFrame:
     """The k best next words of each valid request: request_id, rank, w3, probability.
 
-    The model is first cut to the requested contexts and to the largest k any
-    request asks for (one scalar read back), which keeps every rank a request
-    can need; then each request meets its context's ranked rows. A context
-    asked by very many requests is a skewed join key; adaptive execution
-    splits it when the ranked side is too large to broadcast.
+    The rows of the requested contexts are sorted over the whole cluster, and a
+    rank is a row's distance from the first row of its context. So no context
+    has to fit into one task, however many words or requests it has, and each
+    is cut at the largest k asked of it alone. The requests and the ranked rows
+    are written before they meet, which lets adaptive execution split a context
+    that very many requests ask for.
     """
-    valid = requests.where(F.col("valid"))
-    k_max = valid.agg(F.max("k_effective")).first()[0]
-    if k_max is None:
-        k_max = 0
-    ranked = top_k_next_words(lookup_contexts(model, requested_contexts(valid)), int(k_max))
-    joined = valid.select("request_id", *CONTEXT, "k_effective").join(ranked, CONTEXT, "inner")
-    return (joined.where(F.col("rank") <= F.col("k_effective"))
-                  .select("request_id", F.col("rank").cast("int").alias("rank"), "w3", "probability"))
+    folder = scratch_folder(model.sparkSession, "answers")
+    asked = materialize(requests.where("valid").select("request_id", *CONTEXT, "k_effective"), f"{folder}/requests")
+    rows = lookup_contexts(model, asked).select(*CONTEXT, "w3", "probability")
+    placed = with_position(rows.orderBy(*CONTEXT, F.col("probability").desc(), "w3"), f"{folder}/rows")
+    most = asked.groupBy(*CONTEXT).agg(F.max("k_effective").alias("most"))
+    starts = materialize(placed.groupBy(*CONTEXT).agg(F.min("position").alias("first")).join(most, CONTEXT), f"{folder}/starts")
+    rank = (F.col("position") - F.col("first") + 1).cast("int")
+    ranked = materialize(placed.join(broadcast_if_small(starts), CONTEXT).withColumn("rank", rank)
+                         .where(F.col("rank") <= F.col("most")).select(*CONTEXT, "rank", "w3", "probability"), f"{folder}/ranked")
+    return (asked.join(ranked, CONTEXT).where(F.col("rank") <= F.col("k_effective"))
+                 .select("request_id", "rank", "w3", "probability"))
 
 
 def with_position(sorted_df: DataFrame, folder: str) -> DataFrame:

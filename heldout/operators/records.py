@@ -100,7 +100,7 @@ def kept_lines(lines: DataFrame, script: str = "latin",
     filter runs first and the dedup shuffle moves only kept lines; copies of a
     line are identical, so keeping any one of them is exact. ``dedup=False``
     is for input that already holds each line once (a stream deduplicated by
-    its state store).
+    its state store) and for results that repeats don't change.
     """
     parsed = with_line_fields(lines).where(kept_ngram("ngram", script, stopwords))
     parsed = with_words(parsed)
@@ -160,15 +160,15 @@ def ngram_lines_to_records(lines: DataFrame) -> DataFrame:
 
 
 def kept_count_rows(counts: DataFrame, script: str = "latin",
-                    stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
+                    stopwords: Iterable[str] = DEFAULT_STOPWORDS, dedup: bool = True) -> DataFrame:
     """Distinct typed count rows whose n-gram passes the filters, split into words.
 
-    Exact repeats of a whole row count once. Columns: corpus, w1, w2, w3,
+    Exact repeats of a whole row count once, unless ``dedup`` is off. Columns: corpus, w1, w2, w3,
     record_key (the year as text, empty when NULL), occurrences (match_count,
     possibly NULL) and year.
     """
-    kept = counts.where(kept_ngram("ngram", script, stopwords)).dropDuplicates()
-    kept = with_words(kept)
+    kept = counts.where(kept_ngram("ngram", script, stopwords))
+    kept = with_words(kept.dropDuplicates() if dedup else kept)
     return kept.select("corpus", *KEY,
                        F.coalesce(F.col("year").cast("string"), F.lit("")).alias("record_key"),
                        F.col("match_count").alias("occurrences"), "year")

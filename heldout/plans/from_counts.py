@@ -43,7 +43,8 @@ def hebrew_deleted_estimation(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_words_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The five most probable next words of every context, per corpus."""
-    run = J.run_counts_job(spark, _rows(spark, folder), per_corpus=True)
+    records = R.count_records(R.kept_count_rows(_rows(spark, folder)))
+    run = J.build_model(spark, E.fold_counts(E.assign_fold(records), ["corpus"]), by=["corpus"])
     return RK.top_k_next_words(run.model, 5, by=["corpus"])
 
 
@@ -91,7 +92,8 @@ def approx_distinct_contexts_by_corpus(spark: SparkSession, folder: str) -> Data
     Corpora estimated under about 1,000 contexts are then counted exactly over
     their rows alone (a semi join with a list of at most a few corpus names).
     """
-    records = R.count_records(R.kept_count_rows(_rows(spark, folder)))
+    # Repeated rows don't change a number of distinct contexts.
+    records = R.count_records(R.kept_count_rows(_rows(spark, folder), dedup=False))
     approx = records.groupBy("corpus").agg(
         F.approx_count_distinct(F.concat_ws("\u0000", "w1", "w2"), 0.005).alias("estimate"))
     shared_root(spark)  # makes sure the session has a checkpoint folder

@@ -399,7 +399,7 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_trigrams(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct kept trigrams (relative error 0.5%)."""
-    recs = R.line_records(R.kept_lines(_lines(spark, folder)))
+    recs = R.line_records(R.kept_lines(_lines(spark, folder), dedup=False))
     est = F.approx_count_distinct(C.trigram_text("w1", "w2", "w3"), 0.005)
     return recs.agg(est.cast("double").alias("distinct_trigrams"))
 

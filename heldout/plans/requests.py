@@ -40,7 +40,7 @@ def lookup_demand_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct requests per UTC day of asking and context (requests without w2 left out)."""
     req = _requests(spark, folder).where(F.col("w2").isNotNull())
     return (req.groupBy(C.utc_day("asked_at").alias("day"), "w1", "w2")
-               .agg(F.count_distinct("request_id").alias("requests")))
+               .agg(F.count("request_id").alias("requests")))
 
 
 def lookup_contexts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,17 +57,11 @@ def lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
 def unanswered(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Contexts asked about that the model cannot answer, with request count and first time.
 
-    The model's distinct contexts are not counted up front (that would be an
-    extra pass over the model); adaptive execution measures the shuffled
-    context table and broadcasts it when it is small, or keeps a shuffle join
-    and splits a skewed context such as ``She looked`` otherwise.
+    ``requests`` has one row for each request_id. They are summed per context
+    before they meet the model, so a context that very many ask for is one row.
     """
-    contexts = model.select("w1", "w2").distinct()
-    req = requests.select("request_id", "w1", "w2", "asked_at")
-    missing = req.join(contexts, ["w1", "w2"], "left_anti")
-    return (missing.groupBy("w1", "w2")
-                   .agg(F.count_distinct("request_id").alias("requests"),
-                        F.min("asked_at").alias("first_asked")))
+    asked = requests.groupBy("w1", "w2").agg(F.count("request_id").alias("requests"), F.min("asked_at").alias("first_asked"))
+    return asked.join(model.select("w1", "w2").distinct(), ["w1", "w2"], "left_anti")
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from heldout.plans import estimation, from_lines
+from heldout.operators import ranking
+from heldout.plans import estimation, from_lines, saved_runs
 from heldout.sources.sequencefile import read_ngram_sequencefile
 from heldout.sources.stage_text import read_stage_tsv, read_text_lines
+from heldout.streaming.incremental import CountStore
 
 MODEL = "w1 string, w2 string, w3 string, probability double"
 LINES = "shard string, line_key bigint, value string"
@@ -42,3 +44,36 @@ def test_letter_case_ignores_the_place_in_a_word(spark, tmp_path):
     values = [line("Aa ΟΔΟΣ grow", 1900), line("Aa οδοσ grow", 1901)]
     spark.createDataFrame([("s", i, v) for i, v in enumerate(values)], LINES).write.parquet(f"{tmp_path}/ngram_lines.parquet")
     assert [r.variants for r in from_lines.case_variant_trigrams(spark, str(tmp_path)).collect()] == [2]
+
+
+def test_each_context_is_cut_at_its_own_k(spark):
+    """A context with most of the rows, ties, and one request for far more words than there are."""
+    rows = [("She", "looked", f"w{i:04}", 1.0 / (1 + i // 10)) for i in range(3000)] + [("He", "said", x, 0.5) for x in "cab"]
+    asked = [(1, "She", "looked", 2, True), (2, "He", "said", 1_000_000, True), (3, "She", "looked", 12, True),
+             (4, "No", "words", 5, True), (5, "He", "said", 0, False), (6, "He", None, 5, False)]
+    requests = spark.createDataFrame(asked, "request_id long, w1 string, w2 string, k_effective int, valid boolean")
+    got = ranking.answer_requests(spark.createDataFrame(rows, MODEL), requests).orderBy("request_id", "rank").collect()
+    first = [(i + 1, f"w{i:04}") for i in range(12)]
+    assert [(r.request_id, r["rank"], r.w3) for r in got] == [
+        *((1, *x) for x in first[:2]), (2, 1, "a"), (2, 2, "b"), (2, 3, "c"), *((3, *x) for x in first)]
+
+
+def test_merge_reads_only_replaced_shards(spark, tmp_path):
+    """Shard names may look like numbers."""
+    store = CountStore.create(spark, str(tmp_path))
+    shards = {x: spark.createDataFrame([(x, i, line(f"Green trees grow{x}", 1900 + i)) for i in range(4)], LINES) for x in ("01", "1", "b")}
+    for lines in (*shards.values(), shards["01"], shards["1"]):
+        store.merge(lines)
+    assert sorted((r.w3, r.r0 + r.r1) for r in store.counts().collect()) == [("grow01", 20), ("grow1", 20), ("growb", 20)]
+    old = store.contributions(spark.read.parquet(f"{store.folder}/index/v=5").where("shard = 'b'"), 5)
+    assert {r.w3 for r in old.collect()} == {"growb"}
+    assert "dynamicpruning" in old._jdf.queryExecution().executedPlan().toString()
+
+
+def test_resumed_run_logs_only_its_result(spark, tmp_path):
+    log = spark.createDataFrame([(7, "split", 1, "succeeded"), (7, "result", 2, "failed")], "run_id long, stage string, attempt int, status string")
+    now = saved_runs.dt.datetime(2024, 1, 1)
+    runs = spark.createDataFrame([(7,), (8,)], "run_id long")
+    saved_runs.log_results(spark, log, runs, now, now, f"{tmp_path}/log")
+    got = spark.read.parquet(f"{tmp_path}/log").collect()
+    assert sorted((r.run_id, r.stage, r.attempt) for r in got) == [(7, "result", 3), (8, "result", 1)]
