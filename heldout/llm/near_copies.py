@@ -8,9 +8,10 @@ length until pairs at the threshold meet with the wanted probability. Pairs
 that meet are verified on their texts.
 
 Where few texts share a prefix, all their pairs are verified. Where many do,
-each is verified against a few leading texts, which links large groups of
-near copies without forming all pairs. Prefixes at which that leaves several
-groups apart are lengthened again, and the texts below them meet anew.
+each is verified against one leader, the text that meets most others, which
+links large groups of near copies without forming all pairs. Prefixes at which
+that leaves several groups apart are lengthened again, and the texts below
+them meet anew.
 """
 
 from __future__ import annotations
@@ -27,10 +28,8 @@ from heldout.llm.words import Texts, column_function, mixed, slices
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 16, 8, 0.995
-#: All pairs are formed among at most so many texts with a common prefix.
-FEW = 8
-#: How many different leading texts the trees choose where more meet.
-LEADERS = 4
+#: All pairs are formed among at most so many texts with a common prefix, and with a common prefix of full length.
+FEW, FEW_AT_LAST = 8, 32
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -105,23 +104,25 @@ def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _meetings(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _meetings(members: DataFrame, few: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Pairs to verify among ``members`` (id, part, key), and the rows of crowded prefixes.
 
     ``part`` is the group a text is known to belong to; only prefixes where
-    several parts meet count.
+    several parts meet count. A crowd's leader is the member that meets most
+    texts over all trees: where copies were all made from one text and differ
+    more from each other than from it, that is the text they come from.
     """
-    leader = F.struct(F.xxhash64("id", F.col("key") % LEADERS).alias("h"), "id")
-    places = scratch.keep(members.groupBy("key").agg(F.count("*").alias("n"), F.min(leader)["id"].alias("leader"),
-                                                     F.min("part").alias("a"), F.max("part").alias("b"))
-                          .where("a != b").select("key", "n", "leader"), "places")
+    places = scratch.keep(members.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("a"), F.max("part").alias("b"))
+                          .where("a != b").select("key", "n"), "places")
     met = scratch.keep(members.join(places, "key"), "met")
-    few = (met.where(F.col("n") <= FEW).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-           .select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b"))
-    led = met.where((F.col("n") > FEW) & (F.col("id") != F.col("leader"))).select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    pairs = scratch.keep(few.union(led).distinct(), "pairs")
-    return pairs, met.where(F.col("n") > FEW).select("id", "key")
+    pairs = (met.where(F.col("n") <= few).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+             .select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b"))
+    crowds = met.where(F.col("n") > few).select("id", "part", "key", "n")
+    reach = crowds.groupBy("id").agg(F.sum("n").alias("reach"))
+    leaders = scratch.keep(crowds.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id", "part")).alias("leader"))
+                           .select("key", F.col("leader.id").alias("leader"), F.col("leader.part").alias("led")), "leaders")
+    led = crowds.join(leaders, "key").where("part != led").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    return scratch.keep(pairs.union(led).distinct(), "pairs"), crowds.select("id", "key")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
             members = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
         else:
             members = members.withColumn("part", F.col("id"))
-        pairs, left = _meetings(members, scratch)
+        pairs, left = _meetings(members, FEW_AT_LAST if length == DEPTH else FEW, scratch)
         found = scratch.keep(_verified(pairs, docs), "links")
         # Known groups stand for the links that made them.
         new = found.select("a", "b")

@@ -87,6 +87,20 @@ def test_near_copies(spark, odd, none):
     assert near_copies.near_copy_classes(none).count() == 0
 
 
+def test_copies_that_only_their_original_links(spark):
+    """Made-up copies of one text that are alike to it, but not to each other."""
+    original = prose(20, 104).split()
+    r = random.Random(4)
+    copies = []
+    for i in range(300):
+        words = list(original)
+        if i != 150:
+            words[r.randrange(5, 48)], words[r.randrange(55, 98)] = f"one{i}", f"two{i}"
+        copies.append((i, " ".join(words)))
+    got = near_copies.near_copy_classes(spark.createDataFrame(copies, "doc_id bigint, text string")).collect()
+    assert sum(r.class_id == 0 for r in got) >= 0.995 * len(copies)
+
+
 def test_connected_groups(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     pairs = [*chain, (60, 50), (50, 55), (70, 70), (81, 80), (80, 81), (82, 81)]
