@@ -44,9 +44,21 @@ class ModelRun:
     classes: DataFrame
     model: DataFrame
     by: list[str]
+    _sorted: DataFrame | None = None
 
     def sorted(self) -> DataFrame:
-        return E.sort_model(self.model, self.by)
+        """The model in its published order."""
+        return E.sort_model(self.model, self.by) if self._sorted is None else self._sorted
+
+    def sorted_once(self) -> DataFrame:
+        """The sorted model, cached for this and every later use, so that its text and its rows share one sort.
+
+        A lost cached block is sorted again from the written counts. Callers
+        that keep a session open may ``unpersist()`` it.
+        """
+        if self._sorted is None:
+            self._sorted = self.sorted().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._sorted
 
 
 def build_model(spark: SparkSession, counts: DataFrame, folder: str | None = None,
@@ -111,7 +123,7 @@ def run_lines_job(spark: SparkSession, lines: DataFrame, root: str | None = None
         run = build_model(spark, counts, folder, run_id=run_id)
     finally:
         kept.unpersist()
-    write_model_text(run.sorted(), f"{folder}/result")
+    write_model_text(run.sorted_once(), f"{folder}/result")
     return run
 
 
@@ -145,7 +157,7 @@ def run_counts_job(spark: SparkSession, counts_rows: DataFrame, script: str = "l
         records = records.drop("corpus")
     counts = E.fold_counts(E.assign_fold(records), by)
     run = build_model(spark, counts, folder, by, run_id)
-    result = run.sorted()
+    result = run.sorted_once()
     if per_corpus:
         (result.select("corpus", F.concat(F.concat_ws(" ", "w1", "w2", "w3"), F.lit("\t"),
                                           F.col("probability").cast("string"),
@@ -164,7 +176,7 @@ def run_documents_job(spark: SparkSession, docs: DataFrame, root: str | None = N
     records = R.document_records(docs, min_partitions=parallelism)
     counts = E.fold_counts(E.assign_fold(records))
     run = build_model(spark, counts, folder, run_id=run_id)
-    write_model_text(run.sorted(), f"{folder}/result")
+    write_model_text(run.sorted_once(), f"{folder}/result")
     return run
 
 

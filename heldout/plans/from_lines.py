@@ -227,7 +227,7 @@ def model_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted model as published text lines, with positions; the text is also written."""
     run = J.model_from_lines(spark, _lines(spark, folder))
     _, out = new_run_folder(spark, "model-text")
-    write_model_text(run.sorted(), f"{out}/result")
+    write_model_text(run.sorted_once(), f"{out}/result")
     lines = run.sorted().select(model_line().alias("line"))
     return RK.with_position(lines, f"{out}/positions")
 
@@ -465,17 +465,23 @@ def seed_stability(spark: SparkSession, folder: str, seeds: int = 10) -> DataFra
 
 def next_word_hit_rate(spark: SparkSession, folder: str, split_year: int = 2000,
                        k: int = 5) -> DataFrame:
-    """Train on books before ``split_year``; how often are later next words in the top k?"""
+    """Train on books before ``split_year``; how often are later next words in the top k?
+
+    Later trigrams are counted per context before contexts are matched, and
+    hits are matched on the whole trigram, so a context with very many next
+    words never gathers in one task.
+    """
     kept = R.line_records(R.kept_lines(_lines(spark, folder)))
     kept = kept.withColumn("year", C.ascii_long("record_key")).where(F.col("year").isNotNull())
     train = E.fold_counts(E.assign_fold(kept.where(F.col("year") < split_year)))
     model = J.build_model(spark, train).model
     top = RK.top_k_next_words(model, k)
-    test = kept.where(F.col("year") >= split_year).select(*R.KEY).distinct()
-    test = test.join(model.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
-    scored = test.join(top.select(*R.KEY, F.lit(1).alias("hit")), R.KEY, "left")
-    agg = scored.agg(F.count(F.lit(1)).alias("tested"),
-                     F.count("hit").alias("hits"))
-    return agg.select("tested", "hits",
+    test = materialize(kept.where(F.col("year") >= split_year).select(*R.KEY).distinct(),
+                       f"{scratch_folder(spark, 'later')}/trigrams")
+    hits = test.join(top.select(*R.KEY), R.KEY, "left_semi").agg(F.count(F.lit(1)).alias("hits"))
+    tested = (test.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+              .join(model.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tested")))
+    return tested.withColumn("hits", hits.scalar()).select("tested", "hits",
                       F.when(F.col("tested") > 0,
                              F.col("hits").cast("double") / F.col("tested")).alias("hit_rate"))

@@ -83,16 +83,25 @@ class LineStreamTables:
                     done.append(upto)
         return max(done) if done else None
 
-    def counts_before(self, batch_id: int | None = None) -> DataFrame:
-        """Per trigram r0, r1 and records of all batches below ``batch_id`` (all, if None)."""
+    def _parts_before(self, batch_id: int | None = None) -> DataFrame:
+        """The latest snapshot and the deltas after it, below ``batch_id`` (all, if None)."""
         snap = self.latest_snapshot(batch_id)
         d = read_batches(self.spark, self.deltas, DELTA_DDL)
         if batch_id is not None:
             d = d.where(F.col("batch_id") < batch_id)
-        parts = d.drop("batch_id")
-        if snap is not None:
-            parts = (self.spark.read.parquet(f"{self.snapshots}/upto={snap}")
-                     .unionByName(d.where(F.col("batch_id") > snap).drop("batch_id")))
+        if snap is None:
+            return d.drop("batch_id")
+        return (self.spark.read.parquet(f"{self.snapshots}/upto={snap}")
+                .unionByName(d.where(F.col("batch_id") > snap).drop("batch_id")))
+
+    def counts_before(self, batch_id: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """Per trigram r0, r1 and records of all batches below ``batch_id`` (all, if None).
+
+        With ``touched`` (w1, w2, w3), only those trigrams are grouped.
+        """
+        parts = self._parts_before(batch_id)
+        if touched is not None:
+            parts = parts.join(touched, KEY, "left_semi")
         return parts.groupBy(*KEY).agg(F.sum("r0").cast("bigint").alias("r0"),
                                        F.sum("r1").cast("bigint").alias("r1"),
                                        F.sum("records").cast("bigint").alias("records"))
@@ -101,8 +110,7 @@ class LineStreamTables:
         return self.counts_before().where(F.col("records") > 0).select(*KEY, "r0", "r1")
 
     def corpus_total(self) -> DataFrame:
-        d = read_batches(self.spark, self.deltas, DELTA_DDL)
-        return d.agg(F.coalesce(F.sum(F.col("r0") + F.col("r1")), F.lit(0)).cast("bigint").alias("n"))
+        return E.corpus_total(self._parts_before())
 
     def class_table(self) -> DataFrame:
         d = read_batches(self.spark, self.class_deltas, CLASS_DDL)
@@ -135,9 +143,7 @@ def process_line_batch(batch: DataFrame, batch_id: int, tables: LineStreamTables
             F.sum(F.when(F.col("fold") == 1, F.col("occurrences")).otherwise(0)).cast("bigint").alias("r1"),
             F.count(F.lit(1)).alias("records"))
         # Counts of the touched trigrams before this batch.
-        before = (tables.counts_before(batch_id)
-                  .join(delta.select(*KEY), KEY, "left_semi")
-                  .where(F.col("records") > 0))
+        before = tables.counts_before(batch_id, delta.select(*KEY)).where(F.col("records") > 0)
         after = (delta.unionByName(before).groupBy(*KEY)
                  .agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1")))
         class_delta = (_class_rows(before, -1).unionByName(_class_rows(after, 1))
