@@ -101,6 +101,14 @@ def test_copies_that_only_their_original_links(spark):
     assert sum(r.class_id == 0 for r in got) >= 0.995 * len(copies)
 
 
+def test_pairs_among_texts_with_a_long_template(spark):
+    """Made-up pages that share 85 % of their runs: the 200 pairs with a similarity of 0.835 are found, and nothing else."""
+    template = prose(40, 344)
+    pages = [(i, f"{template} {prose(5000 + i // 2, 24)} {prose(9000 + i, 36)}") for i in range(400)]
+    got = near_copies.near_copy_classes(spark.createDataFrame(pages, "doc_id bigint, text string")).collect()
+    assert sum(x.class_id == x.doc_id // 2 * 2 and x.n_links == 1 for x in got) >= 0.995 * len(pages)
+
+
 def test_connected_groups(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     pairs = [*chain, (60, 50), (50, 55), (70, 70), (81, 80), (80, 81), (82, 81)]
