@@ -101,6 +101,23 @@ def test_copies_that_only_their_original_links(spark):
     assert sum(r.class_id == 0 for r in got) >= 0.995 * len(copies)
 
 
+def test_every_link_of_a_crowd_counts(spark):
+    """Made-up copies of one text with an edit each: n_links is their number of near copies, by brute force."""
+    base = prose(30, 150).split()
+    r = random.Random(5)
+    texts = {}
+    for i in range(700):
+        words = list(base)
+        for at in r.sample(range(150), r.randint(1, 3)):
+            words[at] = f"new{i}"
+        texts[i] = words
+    sets = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in texts.items()}
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for j, b in sets.items() if i != j) for i, a in sets.items()}
+    rows = [(i, " ".join(w)) for i, w in texts.items()]
+    got = near_copies.near_copy_classes(spark.createDataFrame([*rows, rows[3]], "doc_id bigint, text string")).collect()
+    assert len(got) == 701 and {x.doc_id: x.n_links for x in got} == expected
+
+
 def test_pairs_among_texts_with_a_long_template(spark):
     """Made-up pages that share 85 % of their runs: the 200 pairs with a similarity of 0.835 are found, and nothing else."""
     template = prose(40, 344)
