@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts become TF-IDF vectors over the words that tell the two
-labels apart; document frequencies come from the whole corpus. A text's
-nearest examples by cosine vote on its label, each with its similarity. The
-search is exact: an inverted index keeps, for every word and block of
-examples, the largest weight, which bounds the cosine of a whole block, and
-blocks are scored in falling order of that bound until it drops below the
-k-th best cosine found.
+Examples and texts become TF-IDF vectors over all words of the examples;
+document frequencies come from the whole corpus. Words weigh more the better
+they tell the two labels apart, and none is left out, so that rare words count
+too. A text's nearest examples by cosine vote on its label, each with its
+similarity; faint ones count less than in proportion. The search is exact: an inverted index is read word by word, in
+falling order of what a word can add to a cosine, until the words left cannot
+lift any but a few examples to the k-th best cosine found; those few are then
+scored in full.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,70 +24,92 @@ from heldout.llm.words import PUNCTUATED, column_function, slices
 
 #: At most so many labelled examples are used, chosen by a hash of their ids.
 MAX_EXAMPLES = 20_000
-#: Words that tell the labels apart: how many, their least chi-squared value (absolute, and per example,
-#: so that faint but certain differences don't count either) and their least share of examples.
-MAX_WORDS, LEAST_CHI2, LEAST_CHI2_EACH, LEAST_SHARE = 1024, 15.0, 0.005, 0.002
+#: The weight of a word that tells nothing about the labels, in units of chi-squared.
+LEAST_TELLING = 0.1
 NEIGHBOURS = 25
 #: Votes of the base rate, so that faint resemblance alone decides nothing.
 PRIOR_VOTES = 1.0
-_BLOCK = 128
+#: So many examples per neighbour are scored in full at the end of a search.
+_LAST = 8
 
 
 class ExampleIndex:
-    """Block-max inverted index over the unit vectors of labelled examples."""
+    """Inverted index over the unit vectors of labelled examples; ``idf`` is the weight of each word."""
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]],
                  words: np.ndarray, idf: np.ndarray):
-        self.words, self.idf = words, idf
-        units = [self.unit(*v) for v in vectors]
-        bare = np.array([not len(t) for t, _ in units], bool)
-        self.base_rate = float(toxic[bare].mean()) if bare.any() else float(toxic.mean()) if len(toxic) else 0.0
-        # Examples with the same leading words share blocks, which keeps the bounds tight.
-        order = sorted(np.flatnonzero(~bare), key=lambda i: (*units[i][0][np.argsort(-units[i][1], kind="stable")], ids[i]))
-        self.ids, self.toxic = ids[order], toxic[order]
-        at = np.repeat(np.arange(len(order)), [len(units[i][0]) for i in order])
-        word = np.concatenate([units[i][0] for i in order]) if order else np.zeros(0, np.int64)
-        weight = np.concatenate([units[i][1] for i in order]) if order else np.zeros(0)
-        blocks = len(order) // _BLOCK + 1
-        self.most = np.zeros((len(words), blocks))
-        np.maximum.at(self.most, (word, at // _BLOCK), weight)
-        by = np.lexsort((at, word))
-        self.at, self.weight = at[by], weight[by]
-        cell = word[by] * blocks + self.at // _BLOCK
-        self.begins = np.searchsorted(cell, np.arange(len(words) * blocks + 1)).reshape(-1)
-        self.blocks = blocks
+        self.words, self.idf, self.ids, self.toxic = words, idf, ids, toxic
+        self.base_rate = float(toxic.mean()) if len(toxic) else 0.0
+        self.ends = np.cumsum([0, *(len(t) for t, _ in vectors)])
+        self.term = np.concatenate([np.zeros(0, np.int32), *(t.astype(np.int32) for t, _ in vectors)])
+        counts = np.concatenate([np.zeros(0), *(c for _, c in vectors)]).astype(np.int64)
+        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        self._invert()
+
+    def _invert(self) -> None:
+        own = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends))
+        weight = (1 + np.log(self.counts.astype(float))) * self.idf[self.term]
+        norms = np.sqrt(np.bincount(own, weight * weight, len(self.ids)))
+        self.unit_weight = (weight / norms[own]).astype(np.float32)
+        by = np.argsort(self.term, kind="stable")
+        self.at, self.weight = own[by], self.unit_weight[by]
+        self.begins = np.searchsorted(self.term[by], np.arange(len(self.words) + 1))
+        self.most = np.zeros(len(self.words))
+        np.maximum.at(self.most, self.term, self.unit_weight)
+
+    def __getstate__(self) -> dict:
+        """Only the counts travel; the rest is made from them again."""
+        return {x: getattr(self, x) for x in ("words", "idf", "ids", "toxic", "base_rate", "ends", "term", "counts")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._invert()
 
     def unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[terms]
         return terms, weight / (np.sqrt(weight @ weight) or 1.0)
 
+    def _cosines(self, some: np.ndarray, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Cosines of some examples with the unit vector of ``terms`` (ascending)."""
+        sizes = self.ends[some + 1] - self.ends[some]
+        own = np.repeat(np.arange(len(some)), sizes)
+        at = np.arange(len(own)) + np.repeat(self.ends[some] - np.cumsum(sizes) + sizes, sizes)
+        place = np.minimum(np.searchsorted(terms, self.term[at]), len(terms) - 1)
+        return np.bincount(own, self.unit_weight[at] * weight[place] * (terms[place] == self.term[at]), len(some))
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine over 0; ties go to smaller ids."""
         terms, weight = self.unit(terms, counts)
-        bound = weight @ self.most[terms]
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound):
-            if bound[block] <= 0 or bound[block] < least - 1e-9:
-                break
-            scores = np.zeros(_BLOCK)
-            for term, w in zip(terms, weight, strict=True):
-                a, b = self.begins[term * self.blocks + block : term * self.blocks + block + 2]
-                scores[self.at[a:b] - block * _BLOCK] += w * self.weight[a:b]
-            new = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
-            found = np.concatenate([found, new + block * _BLOCK])
-            cosines = np.concatenate([cosines, scores[new]])
-            if len(found) > k:
-                best = np.lexsort((self.ids[found], -np.round(cosines, 9)))[:k]
-                found, cosines = found[best], cosines[best]
-                least = cosines[-1]
-        best = np.lexsort((self.ids[found], -np.round(cosines, 9)))
-        return found[best], cosines[best]
+        bound = weight * self.most[terms]
+        order = np.argsort(-bound, kind="stable")
+        left = bound.sum() - np.cumsum(bound[order])
+        scores, read, some = np.zeros(len(self.ids)), 0, None
+        for i, rest in zip(order, left, strict=True):
+            a, b = self.begins[terms[i]], self.begins[terms[i] + 1]
+            scores[self.at[a:b]] += weight[i] * self.weight[a:b]
+            read += b - a
+            # Looking for the k-th best costs about as much as reading the words of so many examples.
+            if read >= len(scores) > k:
+                read, least = 0, np.partition(scores, -k)[-k]
+                if rest < least and np.count_nonzero(scores + rest >= least - 1e-9) <= _LAST * k:
+                    some = np.flatnonzero(scores + rest >= least - 1e-9)
+                    break
+        if some is None:
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            some = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
+            cosines = scores[some]
+        else:
+            cosines = self._cosines(some, terms, weight)
+        best = np.lexsort((self.ids[some], -np.round(cosines, 9)))[:k]
+        return some[best], cosines[best]
 
     def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
         """The score of a text with these words, and the examples it rests on with their cosines."""
         near, cosines = self.nearest(terms, counts) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
-        votes = cosines @ self.toxic[near] + PRIOR_VOTES * self.base_rate
-        return float(votes / (cosines.sum() + PRIOR_VOTES)), self.ids[near].tolist(), cosines.tolist()
+        # Relative to the nearest, so that a few close examples outweigh many faint ones.
+        weight = cosines**2 / cosines.max(initial=1e-9)
+        votes = weight @ self.toxic[near] + PRIOR_VOTES * self.base_rate
+        return float(votes / (weight.sum() + PRIOR_VOTES)), self.ids[near].tolist(), cosines.tolist()
 
 
 def _found(column: pa.Array, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,19 +123,28 @@ def _found(column: pa.Array, words: np.ndarray) -> Iterator[tuple[np.ndarray, np
             yield cells[a:b] % max(len(words), 1), counts[a:b]
 
 
-def _distinct_words(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _word_counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The distinct words of each text, as hashes, and how often it holds each."""
     for column in columns:
-        parts = []
+        both = []
         for texts in slices(column, lower=True, space=PUNCTUATED):
-            at = np.split(texts.hashes, np.searchsorted(texts.text, np.arange(1, len(texts))))
-            parts += [np.unique(x).view(np.int64) for x in at]
-        yield pa.array(parts, pa.list_(pa.int64()))
+            cuts = np.searchsorted(texts.text, np.arange(len(texts) + 1))
+            both += [np.unique(texts.hashes[a:b], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield pa.StructArray.from_arrays([pa.array([x[0].view(np.int64) for x in both], pa.list_(pa.int64())),
+                                          pa.array([x[1] for x in both], pa.list_(pa.int64()))], ["words", "counts"])
 
 
-def _word_counts(columns: Iterator[pa.Array], words) -> Iterator[pa.Array]:
-    for column in columns:
-        both = list(_found(column, words.value))
-        yield pa.StructArray.from_arrays([pa.array([x[i] for x in both], pa.list_(pa.int64())) for i in (0, 1)], ["terms", "counts"])
+def _frequencies(words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many texts of a task hold each of ``words``: one row for each word found."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(words.value), np.int64)
+        for batch in batches:
+            found = [terms for terms, _ in _found(batch.column(0), words.value)]
+            if found:
+                total += np.bincount(np.concatenate(found), minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "texts"])
+    return count
 
 
 def _votes(columns: Iterator[pa.Array], index) -> Iterator[pa.Array]:
@@ -121,7 +154,7 @@ def _votes(columns: Iterator[pa.Array], index) -> Iterator[pa.Array]:
         for terms, counts in _found(column, index.value.words):
             key = terms.tobytes() + counts.tobytes()
             if key not in known:
-                if len(known) >= 50_000:
+                if len(known) >= 5_000:
                     known.clear()
                 known[key] = index.value.vote(terms, counts)
             out.append(known[key])
@@ -145,25 +178,24 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     distinct = examples.groupBy(F.sha2("text", 256).alias("sha")).agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*")
     ids = [(r.doc_id, r.toxic) for r in distinct.collect()]
     picked = F.broadcast(spark.createDataFrame(ids, "doc_id bigint, toxic int"))
-    examples = docs.join(picked, "doc_id")
-    total, toxic = len(ids), sum(x[1] for x in ids)
-    a, n = F.col("toxic_texts"), F.col("texts")
-    # Chi-squared of the table (word or not) x (toxic or not).
-    chi2 = total * (a * total - n * toxic) ** 2 / F.greatest(n * (total - n) * (toxic * (total - toxic)), F.lit(1)).cast("double")
-    telling = (examples.select("toxic", F.explode(column_function(_distinct_words, "array<bigint>")("text")).alias("word"))
-               .groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
-               .where((n >= max(3, LEAST_SHARE * total)) & (chi2 >= max(LEAST_CHI2, LEAST_CHI2_EACH * total)))
-               .orderBy(chi2.desc(), "word").limit(MAX_WORDS).collect())
-    words = np.sort(np.array([r.word for r in telling], np.int64).view(np.uint64))
-    sent = spark.sparkContext.broadcast(words)
-    counts = column_function(_word_counts, "struct<terms: array<bigint>, counts: array<bigint>>", words=sent)
+    counts = column_function(_word_counts, "struct<words: array<bigint>, counts: array<bigint>>")
+    # The words of at most MAX_EXAMPLES texts.
+    rows = docs.join(picked, "doc_id").select("doc_id", "toxic", counts("text").alias("v")).select("doc_id", "toxic", "v.*").toArrow().sort_by("doc_id")
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
+    sizes = pc.list_value_length(rows["words"]).to_numpy()
+    words, term = np.unique(pc.list_flatten(rows["words"]).to_numpy().astype(np.int64).view(np.uint64), return_inverse=True)
     frequency = np.zeros(len(words))
-    for r in docs.select(F.explode(counts("text")["terms"]).alias("term")).groupBy("term").count().collect():
-        frequency[r.term] = r["count"]
-    idf = np.log((docs.count() + 1) / (frequency + 1)) + 1e-3
-    rows = examples.select("doc_id", "toxic", counts("text").alias("v")).select("doc_id", "toxic", "v.*").orderBy("doc_id").collect()
-    return ExampleIndex(np.array([r.doc_id for r in rows], np.int64), np.array([r.toxic for r in rows], float),
-                        [(np.array(r.terms, np.int64), np.array(r.counts, float)) for r in rows], words, idf)
+    found = docs.select("text").mapInArrow(_frequencies(spark.sparkContext.broadcast(words)), "term bigint, texts bigint")
+    found = found.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    frequency[found["term"].to_numpy()] = found["texts"].to_numpy()
+    # Chi-squared of the toxic texts with a word against their share of all examples; the 1 tempers words of few examples.
+    share = toxic.mean() if len(toxic) else 0.0
+    texts, toxic_texts = np.bincount(term, minlength=len(words)), np.bincount(term, np.repeat(toxic, sizes), len(words))
+    telling = (toxic_texts - share * texts) ** 2 / (share * (1 - share) * texts + 1)
+    weight = (np.log((docs.count() + 1) / (frequency + 1)) + 1e-3) * (LEAST_TELLING + telling)
+    cuts = np.cumsum(sizes)[:-1]
+    vectors = list(zip(np.split(term, cuts), np.split(pc.list_flatten(rows["counts"]).to_numpy().astype(float), cuts), strict=True)) if len(ids) else []
+    return ExampleIndex(ids, toxic, vectors, words, weight)
 
 
 def scorer(spark: SparkSession, index: ExampleIndex) -> Callable[[str], Column]:
@@ -181,7 +213,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs``, learning from the labels that are not held out.
 
     The score rests on the text alone; equal texts get equal scores. Null and
-    empty texts get the share of toxic examples among those without telling words.
+    empty texts, and those without a word of the examples, get the share of toxic examples.
     """
     index = build_index(docs, labels.where(~held_out(F.col("doc_id"))))
     s = F.col("s")

@@ -147,6 +147,17 @@ def test_toxicity_learns_words(spark, odd, none):
     assert toxicity.toxicity_scores(odd, labels.limit(0)).count() == len(ODD)
 
 
+def test_toxicity_learns_rare_words(spark):
+    """Made-up texts, one in ten with one of 40 marked words: each word is rare, and every text has evidence."""
+    rows = [(i, prose(i) + (f" zz{i // 10 % 40}qq" if i % 10 == 0 else "")) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    held = [r for r in toxicity.toxicity_scores(docs, docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))).collect() if r.held_out]
+    marked = [r for r in held if r.doc_id % 10 == 0]
+    assert sum(r.predicted for r in marked) >= 0.9 * len(marked) > 30
+    assert sum(r.predicted for r in held if r.doc_id % 10) <= 0.01 * len(held)
+    assert all(len(r.neighbours) == toxicity.NEIGHBOURS for r in held)
+
+
 def test_nearest_examples_are_exact():
     r = np.random.default_rng(5)
     vectors = [(np.sort(r.choice(30, r.integers(1, 6), replace=False)), r.integers(1, 4, 1)[0] * np.ones(1)) for _ in range(700)]
