@@ -199,6 +199,22 @@ def test_language_model(spark, odd, none):
     assert context_mixing.text_scores(none).count() == 0
 
 
+def test_language_model_counts_all_but_the_fitting_texts(spark, monkeypatch):
+    seen = {}
+
+    def train(counted, fitting, code):
+        seen.update(counted=counted.count(), fitting=fitting.count())
+        raise InterruptedError
+
+    monkeypatch.setattr(context_mixing, "train", train)
+    monkeypatch.setattr(context_mixing, "WEIGHT_SHARE", 5)
+    monkeypatch.setattr(context_mixing, "WEIGHT_TEXTS", 3)
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    with pytest.raises(InterruptedError):
+        context_mixing.text_scores(docs)
+    assert seen == {"counted": docs.where(~context_mixing.held_out(F.col("doc_id"))).count() - 3, "fitting": 3}
+
+
 def test_pivot_search(spark):
     r = np.random.default_rng(3)
     rows = [(i, [float(x) for x in r.normal(0, 0.3, 8)]) for i in range(400)] + [(i, [0.5] * 8) for i in range(400, 420)]
