@@ -97,8 +97,15 @@ def class_probabilities(classes: DataFrame, by: list[str] | None = None) -> Data
 
 
 def deleted_probability_expr(tr: str | Column, n: str | Column, nr: str | Column) -> Column:
-    """(Tr / N) / Nr in double precision, in that order of operations."""
-    return (C.col(tr).cast("double") / C.col(n).cast("double")) / C.col(nr).cast("double")
+    """(Tr / N) / Nr in double precision, in that order of operations.
+
+    A corpus whose counts add up to N = 0 has no meaningful estimate: its
+    trigrams keep their rows with the value that IEEE division gives, NaN for
+    Tr = 0 and an infinity otherwise (counts may be negative). Nr is never 0 for
+    a supported trigram.
+    """
+    tr, n, nr = (C.col(x).cast("double") for x in (tr, n, nr))
+    return F.when(n == 0, tr * float("inf")).otherwise(tr / n) / nr
 
 
 def estimate(counts: DataFrame, class_probs: DataFrame, by: list[str] | None = None) -> DataFrame:

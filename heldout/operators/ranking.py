@@ -29,6 +29,21 @@ def top_k_next_words(model: DataFrame, k: int = 5, by: list[str] | None = None)
     return ranked.select(*(by or []), *CONTEXT, "rank", "w3", "probability")
 
 
+def rank_all_next_words(model: DataFrame) -> DataFrame:
+    """Every row of a model with its rank in its context, however large the context.
+
+    The whole model is sorted over the cluster, and a rank is a row's distance
+    from the first row of its context. The sorted rows are written before they
+    meet the first places, so adaptive execution can split a large context.
+    """
+    folder = scratch_folder(model.sparkSession, "ranks")
+    order = [*CONTEXT, F.col("probability").desc(), "w3"]
+    placed = with_position(model.select(*CONTEXT, "w3", "probability").orderBy(*order), f"{folder}/rows")
+    starts = materialize(placed.groupBy(*CONTEXT).agg(F.min("position").alias("first")), f"{folder}/starts")
+    return placed.join(broadcast_if_small(starts), CONTEXT).select(
+        *CONTEXT, "w3", "probability", (F.col("position") - F.col("first") + 1).cast("int").alias("rank"))
+
+
 def clean_requests(pairs: DataFrame) -> DataFrame:
     """One row per request: trimmed words, effective k, validity and arrival lag.
 

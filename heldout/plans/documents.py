@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heldout.operators import estimate as E
+from heldout.operators import phrases as P
 from heldout.operators import records as R
 from heldout.plans import estimation as J
 from heldout.sources.tables import read_table
@@ -28,3 +30,9 @@ def ngram_records_from_text(spark: SparkSession, folder: str) -> DataFrame:
 def deleted_estimation_from_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted deleted-estimation model of the documents' kept trigrams."""
     return J.run_documents_job(spark, _docs(spark, folder)).sorted()
+
+
+def random_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """10,000 phrases drawn from the documents' model in proportion to its probabilities."""
+    records = R.document_records(_docs(spark, folder), min_partitions=spark.sparkContext.defaultParallelism)
+    return P.random_phrases(J.build_model(spark, E.fold_counts(E.assign_fold(records))).model)

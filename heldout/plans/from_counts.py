@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heldout.operators import estimate as E
 from heldout.operators import ranking as RK
 from heldout.operators import records as R
+from heldout.operators import trends
 from heldout.plans import estimation as J
 from heldout.plans.workspace import broadcast_if_small, shared_root
 from heldout.sources.tables import read_table
@@ -107,3 +108,9 @@ def approx_distinct_contexts_by_corpus(spark: SparkSession, folder: str) -> Data
                       F.when(F.col("exact").isNotNull() & (F.col("exact") < EXACT_BELOW),
                              F.col("exact")).otherwise(F.col("estimate"))
                       .cast("double").alias("contexts"))
+
+
+def usage_change_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus and kept trigram, the year in which its use changed most against the whole corpus."""
+    rows = R.kept_count_rows(_rows(spark, folder))
+    return trends.change_years(rows.where(F.col("year").isNotNull() & (F.col("occurrences") > 0)))

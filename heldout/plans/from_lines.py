@@ -14,8 +14,10 @@ from heldout.functions import columns as C
 from heldout.functions.stopwords import DEFAULT_STOPWORDS
 from heldout.operators import estimate as E
 from heldout.operators import filters as FL
+from heldout.operators import phrases as P
 from heldout.operators import ranking as RK
 from heldout.operators import records as R
+from heldout.operators import spelling
 from heldout.plans import estimation as J
 from heldout.plans.workspace import (broadcast_if_small, materialize, new_run_folder,
                                      scratch_folder)
@@ -237,6 +239,21 @@ def top_k_next_words(spark: SparkSession, folder: str) -> DataFrame:
     return RK.top_k_next_words(_model(spark, folder), 5)
 
 
+def complete_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every context continued into its likeliest phrase of up to ten words."""
+    return P.complete_phrases(_model(spark, folder))
+
+
+def typed_word_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five likeliest next words of every context for each beginning typed so far."""
+    return P.typed_suggestions(_model(spark, folder))
+
+
+def respelled_trigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of kept trigrams that differ by one character, the rarer one first."""
+    return spelling.respelled_trigrams(_counts(spark, folder))
+
+
 def context_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Per context: continuations, probability sum and maximum, zero rows."""
     return _model(spark, folder).groupBy("w1", "w2").agg(
@@ -485,3 +502,32 @@ def next_word_hit_rate(spark: SparkSession, folder: str, split_year: int = 2000,
     return tested.withColumn("hits", hits.scalar()).select("tested", "hits",
                       F.when(F.col("tested") > 0,
                              F.col("hits").cast("double") / F.col("tested")).alias("hit_rate"))
+
+
+def estimate_calibration(spark: SparkSession, folder: str, split_year: int = 2000) -> DataFrame:
+    """Train on books before ``split_year`` and compare each class's estimate with later books.
+
+    One row per total count r of the training trigrams: how many there are, the
+    probability that the estimate gives them (NULL where it drops them), the
+    plain relative frequency r / N, and the mean share of one such trigram in
+    the later books. Training and later occurrences are summed per trigram in
+    one shuffle; everything after works on classes. A zero divisor gives NULL.
+    """
+    kept = R.line_records(R.kept_lines(_lines(spark, folder))).withColumn("year", C.ascii_long("record_key"))
+    folded = E.assign_fold(kept.where(F.col("year").isNotNull()))
+    early, n = F.col("year") < split_year, F.col("occurrences")
+    sums = folded.groupBy(*R.KEY).agg(
+        F.sum(F.when(early & (F.col("fold") == 0), n).otherwise(0)).alias("r0"),
+        F.sum(F.when(early & (F.col("fold") == 1), n).otherwise(0)).alias("r1"),
+        F.sum(F.when(~early, n).otherwise(0)).alias("later"), F.max(early).alias("trained"))
+    sums = materialize(sums, f"{scratch_folder(spark, 'calibration')}/sums")
+    trained = sums.where("trained")
+    by_count = trained.groupBy((F.col("r0") + F.col("r1")).alias("r")).agg(F.count("*").alias("trigrams"), F.sum("later").alias("later"))
+    classes = E.class_probabilities(E.frequency_class_table(trained)).select("r", "probability")
+    total, later = (F.col(c).cast("double") for c in ("n", "all_later"))
+    return (by_count.join(classes, "r", "left")
+            .withColumn("n", E.corpus_total(trained).scalar())
+            .withColumn("all_later", sums.agg(F.sum("later")).scalar())
+            .select("r", "trigrams", F.when(total != 0, F.col("probability")).alias("estimated"),
+                    F.when(total != 0, F.col("r") / total).alias("relative_frequency"),
+                    F.when(later != 0, F.col("later") / later / F.col("trigrams")).alias("later_frequency")))

@@ -415,7 +415,7 @@ FROM stage_lines GROUP BY run_id, stage, attempt"""
 
 # Saved lines split on TAB with trailing empty fields dropped.
 SAVED_FIELDS = r"""
-saved AS (
+released AS (
   SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS sf FROM stage_lines),
 split_parsed AS (
   SELECT *, (len(sf) = 3 AND regexp_full_match(sf[1], '[^ ]+ [^ ]+ [^ ]+')
@@ -632,3 +632,79 @@ test AS (
 SELECT count(*)::BIGINT AS tested, count(top.w3)::BIGINT AS hits,
        CASE WHEN count(*) > 0 THEN count(top.w3)::DOUBLE / count(*) END AS hit_rate
 FROM test LEFT JOIN top USING (w1, w2, w3)"""
+
+# ---- phrases, releases and trends --------------------------------------------------
+
+COMPLETE_PHRASES = f"""
+WITH RECURSIVE {LINE_FIELDS}, {CLASSES_AND_MODEL},
+best AS (
+  SELECT w1, w2, w3 FROM model
+  QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3) = 1),
+grown AS (
+  SELECT w1, w2, [w1, w2, w3] AS words FROM best
+  UNION ALL
+  SELECT g.w1, g.w2, list_append(g.words, b.w3)
+  FROM grown g JOIN best b ON b.w1 = g.words[-2] AND b.w2 = g.words[-1] WHERE len(g.words) < 10)
+SELECT w1, w2, array_to_string(arg_max(words, len(words)), ' ') AS phrase, max(len(words))::INTEGER AS words
+FROM grown GROUP BY w1, w2"""
+
+TYPED_WORD_SUGGESTIONS = f"""
+WITH {LINE_FIELDS}, {CLASSES_AND_MODEL},
+typed_rows AS (
+  SELECT w1, w2, w3, probability, substr(w3, 1, unnest(range(1, length(w3) + 1))) AS typed FROM model)
+SELECT w1, w2, typed, row_number() OVER (PARTITION BY w1, w2, typed ORDER BY probability DESC, w3)::INTEGER AS rank,
+       w3, probability
+FROM typed_rows QUALIFY rank <= 5"""
+
+MODEL_RELEASE_DIFF = f"""
+WITH {LINE_FIELDS}, {CLASSES_AND_MODEL}, {SAVED_FIELDS}, {CLEAN_LOG},
+done AS (SELECT run_id, max(attempt) AS attempt FROM log WHERE stage = 'result' AND status = 'succeeded' GROUP BY run_id),
+newest AS (SELECT d.run_id, d.attempt FROM done d WHERE EXISTS (
+             SELECT 1 FROM stage_lines s WHERE s.stage = 'result' AND s.run_id = d.run_id AND s.attempt = d.attempt)
+           ORDER BY run_id DESC LIMIT 1),
+released AS (
+  SELECT w1, w2, w3, max(probability) AS old_probability FROM result_rows JOIN newest USING (run_id, attempt) GROUP BY ALL),
+old AS (
+  SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY old_probability DESC, w3)::INTEGER AS old_rank FROM released),
+new AS (
+  SELECT w1, w2, w3, probability AS new_probability,
+         row_number() OVER (PARTITION BY w1, w2 ORDER BY probability DESC, w3)::INTEGER AS new_rank FROM model)
+SELECT w1, w2, w3, old_probability, new_probability, old_rank, new_rank,
+       CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'dropped'
+            WHEN new_probability > old_probability THEN 'higher'
+            WHEN new_probability < old_probability THEN 'lower' ELSE 'same' END AS change
+FROM old FULL JOIN new USING (w1, w2, w3)"""
+
+ESTIMATE_CALIBRATION = f"""
+WITH {LINE_FIELDS.replace("counts AS (", "all_counts AS (")},
+dated AS (SELECT *, TRY_CAST(year_text AS BIGINT) AS y FROM records WHERE regexp_full_match(year_text, '{ASCII_INTEGER}')),
+counts AS (
+  SELECT w1, w2, w3, coalesce(sum(occurrences) FILTER (fold = 0), 0)::BIGINT AS r0,
+         coalesce(sum(occurrences) FILTER (fold = 1), 0)::BIGINT AS r1
+  FROM dated WHERE y < 2000 GROUP BY ALL),
+{CLASSES_AND_MODEL},
+later AS (SELECT w1, w2, w3, sum(occurrences)::BIGINT AS n FROM dated WHERE y >= 2000 GROUP BY ALL)
+SELECT r0 + r1 AS r, count(*)::BIGINT AS trigrams, CASE WHEN any_value(total.n) <> 0 THEN any_value(probability) END AS estimated,
+       (r0 + r1)::DOUBLE / nullif(any_value(total.n), 0) AS relative_frequency,
+       coalesce(sum(later.n), 0)::DOUBLE / nullif((SELECT sum(n) FROM later), 0) / count(*) AS later_frequency
+FROM counts LEFT JOIN model USING (w1, w2, w3) LEFT JOIN later USING (w1, w2, w3) CROSS JOIN total
+GROUP BY r0 + r1"""
+
+# Every year of the corpus is tried for every trigram.
+USAGE_CHANGE_YEARS = f"""
+WITH {COUNT_RECORDS},
+dated AS (SELECT corpus, w1, w2, w3, year_text::INTEGER AS year, sum(match_count)::BIGINT AS n FROM crecords WHERE year_text <> '' AND match_count > 0 GROUP BY ALL),
+years AS (
+  SELECT corpus, year, coalesce(sum(sum(n)) OVER (PARTITION BY corpus ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE
+         / sum(sum(n)) OVER (PARTITION BY corpus) AS expected
+  FROM dated GROUP BY corpus, year),
+trigrams AS (SELECT corpus, w1, w2, w3, sum(n)::BIGINT AS occurrences FROM dated GROUP BY ALL),
+gaps AS (
+  SELECT t.*, y.year, y.expected - coalesce(sum(d.n), 0)::DOUBLE / t.occurrences AS gap
+  FROM trigrams t JOIN years y USING (corpus)
+  LEFT JOIN dated d ON d.corpus = t.corpus AND d.w1 = t.w1 AND d.w2 = t.w2 AND d.w3 = t.w3 AND d.year < y.year
+  GROUP BY t.corpus, t.w1, t.w2, t.w3, t.occurrences, y.year, y.expected),
+widest AS (SELECT *, max(abs(gap)) OVER (PARTITION BY corpus, w1, w2, w3) AS most FROM gaps)
+SELECT corpus, w1, w2, w3, occurrences, CASE WHEN most > 0 THEN year END AS change_year, gap AS shift
+FROM widest WHERE abs(gap) >= most - 1e-12
+QUALIFY row_number() OVER (PARTITION BY corpus, w1, w2, w3 ORDER BY year) = 1"""

@@ -28,10 +28,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from heldout.operators import estimate as E
 from heldout.operators import records as R
-from heldout.plans.saved_runs import STAGE_ORDER, parse_result_lines
-from heldout.plans.workspace import (broadcast_if_small, list_dirs, list_files, new_run_folder,
+from heldout.plans.saved_runs import STAGE_ORDER
+from heldout.plans.workspace import (broadcast_if_small, file_stamps, list_dirs, list_files, materialize, new_run_folder,
                                      path_exists, shared_root, write_marker)
-from heldout.sources.stage_text import (COUNTS_SCHEMA, read_stage_tsv, write_model_text,
+from heldout.sources.stage_text import (COUNTS_SCHEMA, read_stage_tsv, read_text_lines, write_model_text,
                                         write_stage_tsv)
 from heldout.sources.tables import RUN_LOG, read_table
 
@@ -159,9 +159,9 @@ def run_staged(spark: SparkSession, lines: DataFrame, root: str | None = None,
         return read_stage_tsv(spark, run.succeeded_path(stage), schema, trigram)
 
     def split() -> DataFrame:
-        kept = R.kept_lines(lines)
-        quarantine = R.line_quarantine(kept)
-        quarantine.write.mode("overwrite").parquet(f"{run.folder}/quarantine")
+        # One scan and one dedup feed the quarantine and the counts.
+        kept = materialize(R.kept_lines(lines), f"{run.folder}/kept")
+        R.line_quarantine(kept).write.mode("overwrite").parquet(f"{run.folder}/quarantine")
         return E.fold_counts(E.assign_fold(R.line_records(kept)))
 
     def class_stage(fold: int, stat: str) -> Callable[[], DataFrame]:
@@ -221,9 +221,7 @@ def run_staged(spark: SparkSession, lines: DataFrame, root: str | None = None,
 
 def saved_model(run: StagedRun) -> DataFrame:
     """The model of a finished staged run, read back from its result text, in model order."""
-    text = run.spark.read.text(run.succeeded_path("result")).withColumnRenamed("value", "line")
-    rows = parse_result_lines(text).where("counted").select(*KEY, "probability")
-    return E.sort_model(rows)
+    return E.sort_model(read_stage_tsv(run.spark, run.succeeded_path("result"), PROBABILITY_SCHEMA))
 
 
 def staged_deleted_estimation(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,6 +231,56 @@ def staged_deleted_estimation(spark: SparkSession, folder: str) -> DataFrame:
     return saved_model(run)
 
 
+def saved_files(run: StagedRun) -> dict[str, list[tuple[str, int, int]]]:
+    """Path, size and time of writing of every file that the run's finished stages saved."""
+    stages = {s: run.succeeded_path(s) for s in STAGE_ORDER}
+    return {s: file_stamps(run.spark, path) for s, path in stages.items() if path}
+
+
+def compare_restart(before: dict[str, list[tuple[str, int, int]]], run: StagedRun, whole: StagedRun) -> DataFrame:
+    """What a restart did with each stage of ``run``, and whether its text equals that of ``whole``.
+
+    ``before`` is :func:`saved_files` of the stopped run. A stage was skipped
+    when the very files it had saved by then are still its output; otherwise it
+    ran. The texts of all stages are compared at once as bags of lines; the
+    lines of the result, which has an order, carry their position. Columns:
+    stage, action, lines, unchanged.
+    """
+    spark, after = run.spark, saved_files(run)
+    actions = [(s, "skipped" if s in before and before[s] == after.get(s) else "ran") for s in STAGE_ORDER]
+
+    def text(of: StagedRun, sign: int) -> DataFrame:
+        paths = [of.succeeded_path(s) for s in STAGE_ORDER[:-1]]
+        stage = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
+        unordered = spark.read.text(paths).select(stage.alias("stage"), F.lit(0).cast("bigint").alias("position"), F.col("value").alias("line"))
+        result = read_text_lines(spark, of.succeeded_path("result")).select(F.lit("result").alias("stage"), "position", "line")
+        return unordered.union(result).withColumn("sign", F.lit(sign))
+
+    per_line = text(run, 1).union(text(whole, -1)).groupBy("stage", "position", "line").agg(
+        F.sum("sign").alias("surplus"), F.count(F.when(F.col("sign") == 1, 1)).alias("own"))
+    per_stage = per_line.groupBy("stage").agg(F.sum("own").alias("lines"), F.max(F.abs("surplus")).alias("surplus"))
+    return spark.createDataFrame(actions, "stage string, action string").join(per_stage, "stage", "left").select(
+        "stage", "action", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        (F.coalesce("surplus", F.lit(0)) == 0).alias("unchanged"))
+
+
+def staged_resume_after_failure(spark: SparkSession, folder: str, stop_after: str = "attach_t10") -> DataFrame:
+    """Stop a staged run after a stage, restart it, and report per stage what the restart did.
+
+    The same input also goes through a run without a stop, whose saved text the
+    restarted run must reproduce.
+    """
+    lines = read_table(spark, folder, "ngram_lines", spark.sparkContext.defaultParallelism)
+    whole = run_staged(spark, lines)
+    run_id, _ = new_run_folder(spark, "staged")
+    try:
+        run_staged(spark, lines, run_id=run_id, stop_after=stop_after)
+    except StoppedAfter:
+        pass
+    before = saved_files(StagedRun(spark, run_id=run_id))
+    return compare_restart(before, run_staged(spark, lines, run_id=run_id), whole)
+
+
 def stage_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Fold counts written as stage text under a run folder and read back with a declared schema."""
     counts = E.fold_counts(E.assign_fold(R.line_records(R.kept_lines(

@@ -146,6 +146,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of writing of every file directly in ``path``, in order."""
+    fs, p = _jvm_fs(spark, path)
+    return sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p) if s.isFile())
+
+
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader over it."""
     df.write.mode(mode).parquet(path)

@@ -18,36 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_SCHEMA = "shard string, line_key bigint, value string"
-
-
-def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """Every data file under ``path`` (a file, folder or glob): its name there, and its URI."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.globStatus(pattern) or []:
-        root = status.getPath()
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            uri = files.next().getPath().toString()
-            name = uri[len(root.toString()):].strip("/") or root.getName()
-            if not any(part[0] in "_." for part in name.split("/")):
-                found.append((name if name == root.getName() else f"{root.getName()}/{name}", uri))
-    return sorted(found)
-
-
-def read_ngram_sequencefile(spark: SparkSession, path: str, min_splits: int | None = None
-                            ) -> DataFrame:
+_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+_WRITABLE = "org.apache.hadoop.io.Writable"
+
+
+def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the SequenceFiles at ``path`` (a file, folder or glob), as shard, line_key, value.
 
     Record keys start again in every file, so each file is a shard of its own,
-    named by its place under ``path``.
+    named by its URI. All files, those in sub-folders too, are planned as one
+    scan; names that begin with ``_`` or ``.`` are left out.
     """
-    sc = spark.sparkContext
-    files = [sc.sequenceFile(uri, minSplits=min_splits).map(lambda kv, name=name: (name, int(kv[0]), str(kv[1])))
-             for name, uri in _data_files(spark, path)]
-    return spark.createDataFrame(sc.union(files) if files else sc.emptyRDD(), LINE_SCHEMA)
+    records = spark.sparkContext.newAPIHadoopFile(
+        path, _FORMAT, _WRITABLE, _WRITABLE, conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
+    lines = spark.createDataFrame(records.map(lambda kv: (int(kv[0]), str(kv[1]))), "line_key bigint, value string")
+    return lines.select(F.input_file_name().alias("shard"), "line_key", "value")
 
 
 def with_shard(lines: DataFrame, shard: str) -> DataFrame:

@@ -70,7 +70,7 @@ def read_stage_tsv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
         if isinstance(f.dataType, LongType):
             v = C.ascii_long(text)
         elif isinstance(f.dataType, DoubleType):
-            v = F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
+            v = F.when(text.rlike(DOUBLE_TEXT) | text.isin(*UNDEFINED), text.try_cast("double"))
         elif isinstance(f.dataType, StringType):
             v = text
         else:
@@ -82,6 +82,8 @@ def read_stage_tsv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
 
 # A decimal or E-notation double as Java writes it (no NaN or Infinity).
 DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# How Java writes the estimates of a corpus whose counts add up to 0.
+UNDEFINED = ["NaN", "Infinity", "-Infinity"]
 
 
 def model_line(probability_col: str = "probability") -> Column:

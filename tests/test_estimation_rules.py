@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from heldout.operators import estimate as E
 from heldout.operators import records as R
 from heldout.plans import estimation as J
+from heldout.plans import saved_runs, staged
 from heldout.sources.stage_text import model_line
 from heldout.sources.tables import read_table
 from tests.conftest import data_dir
@@ -188,3 +191,38 @@ def test_model_laws(spark):
     total = E.corpus_total(counts).first()["n"]
     table = E.frequency_class_table(counts).agg(F.sum("nr").alias("nr"), F.sum("tr").alias("tr")).first()
     assert table["nr"] == 2 * counts.count() and table["tr"] == total
+
+
+def test_a_corpus_of_zero_counts_leaves_the_others_intact(spark, tmp_path):
+    """Its trigrams keep their rows without a usable value: N is 0, and 0 / 0 is not a number."""
+    rows = [("red fox runs", 1900, 0, "zero"), ("red fox runs", 1900, 3, "full"), ("red fox runs", 1901, 2, "full"),
+            ("red fox hunts", 1900, 3, "full"), ("red fox sleeps", 1900, 1, "full")]
+    table = spark.createDataFrame([(g, y, n, 1, 1, c) for g, y, n, c in rows],
+                                  "ngram string, year int, match_count long, page_count long, volume_count long, corpus string")
+    model = J.run_counts_job(spark, table, root=str(tmp_path)).sorted().collect()
+    alone = J.run_counts_job(spark, table.where("corpus = 'full'"), root=str(tmp_path)).sorted().collect()
+    assert [r for r in model if r.corpus == "full"] == alone and alone
+    assert [(r.w3, math.isnan(r.probability)) for r in model if r.corpus == "zero"] == [("runs", True)]
+
+
+def test_lines_of_zero_counts(spark, tmp_path):
+    """The plain job and the staged one, which reads its text back, return the same rows."""
+    lines = spark.createDataFrame([("s", i, f"red fox {w}\t1900\t0\t1\t1") for i, w in enumerate(["runs", "hunts"])],
+                                  "shard string, line_key bigint, value string")
+    for model in (J.run_lines_job(spark, lines, root=str(tmp_path)).sorted(),
+                  staged.saved_model(staged.run_staged(spark, lines, root=str(tmp_path)))):
+        assert [(r.w3, math.isnan(r.probability)) for r in model.collect()] == [("hunts", True), ("runs", True)]
+    balanced = spark.createDataFrame([("a", "b", "c", 4, 0), ("a", "b", "d", 0, -4)], "w1 string, w2 string, w3 string, r0 long, r1 long")
+    classes = E.class_probabilities(E.frequency_class_table(balanced)).collect()
+    assert {r.n for r in classes} == {0}
+
+
+def test_a_resumed_run_of_zero_counts_leaves_the_others_intact(spark, tmp_path):
+    saved = [(1, "red fox runs\t0\t0"), (2, "red fox runs\t2\t0"), (2, "red fox hunts\t1\t1")]
+    spark.createDataFrame([(run, "split", 1, "part-r-00000", i, line) for i, (run, line) in enumerate(saved)],
+                          "run_id long, stage string, attempt int, part_file string, line_no long, line string").write.parquet(f"{tmp_path}/stage_lines.parquet")
+    spark.sql("select id as run_id, 'split' as stage, 1 as attempt, 'succeeded' as status, current_timestamp() as started_at, "
+              "current_timestamp() as ended_at from range(1, 3)").write.parquet(f"{tmp_path}/run_log.parquet")
+    model = saved_runs.resume_from_saved_split(spark, str(tmp_path), root=f"{tmp_path}/out").collect()
+    assert {(r.run_id, r.w3): r.probability for r in model if r.run_id == 2} == {(2, "runs"): 0.0, (2, "hunts"): 0.0}
+    assert [math.isnan(r.probability) for r in model if r.run_id == 1] == [True]

@@ -33,6 +33,20 @@ def test_sequencefiles_to_text(spark, tmp_path):
     assert read_stage_tsv(spark, text, _parse_datatype_string(MODEL)).count() == len(expected)
 
 
+def test_one_scan_reads_all_sequencefiles(spark, tmp_path):
+    """Planning starts as many Spark jobs for thirty files as for two."""
+    status = spark.sparkContext.statusTracker()
+    jobs = []
+    for files in (2, 30):
+        spark.sparkContext.parallelize([(i, str(i)) for i in range(60)], files).saveAsSequenceFile(f"{tmp_path}/in{files}/deep")
+        spark.sparkContext.setJobGroup(f"files-{files}", "planning a scan")
+        lines = read_ngram_sequencefile(spark, f"{tmp_path}/in{files}")
+        jobs.append(len(status.getJobIdsForGroup(f"files-{files}")))
+        assert sorted(int(r.value) for r in lines.collect()) == list(range(60))
+        assert lines.select("shard").distinct().count() == files
+    assert jobs[0] == jobs[1]
+
+
 def test_extra_stop_words_hold_for_the_quarantine(spark, tmp_path):
     lines = spark.createDataFrame([("s", 0, line("Green trees grow", 1900, "abc")), ("s", 1, line("Green Anna grows", 1900, "abc"))], LINES)
     stops = spark.createDataFrame([("names", "Anna")], "list_name string, word string")
