@@ -415,7 +415,7 @@ FROM stage_lines GROUP BY run_id, stage, attempt"""
 
 # Saved lines split on TAB with trailing empty fields dropped.
 SAVED_FIELDS = r"""
-released AS (
+saved AS (
   SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS sf FROM stage_lines),
 split_parsed AS (
   SELECT *, (len(sf) = 3 AND regexp_full_match(sf[1], '[^ ]+ [^ ]+ [^ ]+')
