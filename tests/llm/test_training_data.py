@@ -62,12 +62,14 @@ def test_byte_pairs_match_tiktoken(odd, none):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     codec = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for r, (_, text) in zip(byte_pairs.token_digests(odd.where("doc_id != 7 or doc_id is null").coalesce(1), path).collect(),
-                            [x for x in ODD if x[0] != 7], strict=True):
+    for r, (_, text) in zip(byte_pairs.token_digests(odd.coalesce(1), path).collect(), ODD, strict=True):
         ids = codec.encode_ordinary(text or "")
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert byte_pairs.token_digests(none, path).count() == 0
+    both = byte_pairs.BytePairCodec(odd.sparkSession, path)
+    back = odd.select("text", both.encode("text").alias("ids")).select("text", both.decode("ids").alias("bytes")).collect()
+    assert [bytes(r.bytes).decode() for r in back] == [r.text or "" for r in back]
 
 
 def test_near_copies(spark, odd, none):
@@ -254,3 +256,12 @@ def test_preferences(spark):
     assert got[1].rejected[at.start : at.start + at.length] == "no!"
     assert (got[2].prompt, got[2].rejected) == ("", "") and got[2].chosen.startswith("<|user|>")
     assert (got[3].n_common, got[3].chosen, got[3].rejected) == (1, "", "")
+
+
+def test_text_ends_count_after_the_last_flush(spark, monkeypatch):
+    """Every batch sends its counts on at once, and none is left over at the end of the task."""
+    monkeypatch.setattr(context_mixing, "_HELD", 0)
+    import pyarrow as pa
+    batches = [pa.RecordBatch.from_arrays([pa.array(["one two", None, "one"])], ["text"])]
+    rows = [r for b in context_mixing._word_and_byte_counts(iter(batches)) for r in b.to_pylist() if r["kind"] == 0]
+    assert sum(r["n"] for r in rows if r["key"] == int(context_mixing._END_WORD)) == 3 and sum(r["n"] for r in rows) == 6
