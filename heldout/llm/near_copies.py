@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from heldout.llm.scratch import Scratch
 from heldout.llm.words import Texts, column_function, mixed, repeated, slices
+from heldout.plans.workspace import broadcast_if_small
 
 RUN_WORDS, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 16, 8, 0.995
@@ -180,13 +181,16 @@ def _links(members: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
                          # Either may come first, so that the last block of a crowd does not meet all others in one task.
                          .select(*(F.when(F.xxhash64("x", "y") % 2 == 0, F.col(a)).otherwise(F.col(b)).alias(c)
                                    for a, b, c in (("x", "y", "one"), ("y", "x", "other")))), "pairs")
-    sets = docs.join(placed, docs["doc_id"] == placed["id"]).select("block", "id", column_function(_run_sets, "binary")("text").alias("runs"))
+    # Few texts meet others: where their ids are few enough to send to all tasks, no text is shuffled.
+    sets = docs.join(broadcast_if_small(placed), docs["doc_id"] == placed["id"]).select("block", "id", column_function(_run_sets, "binary")("text").alias("runs"))
     blocks = scratch.keep(sets.groupBy("block").agg(F.collect_list(F.struct("id", "runs")).alias("texts")), "blocks")
     # Shuffled, not broadcast, so that few pairs of blocks spread over the tasks too.
     one, other = (blocks.select(F.col("block").alias(x), F.col("texts").alias(f"{x}_texts")).hint("merge") for x in ("one", "other"))
     compared = F.arrow_udf(_compared, "array<struct<id: bigint, part: bigint, n: bigint>>")
-    return scratch.keep(pairs.join(one, "one").join(other, "other").select(compared("one_texts", "other_texts").alias("found"))
-                        .select(F.explode("found").alias("f")).select("f.*"), "links")
+    links = scratch.keep(pairs.join(one, "one").join(other, "other").select(compared("one_texts", "other_texts").alias("found"))
+                         .select(F.explode("found").alias("f")).select("f.*"), "links")
+    scratch.drop(places, met, placed, pairs, blocks)
+    return links
 
 
 def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
