@@ -4,15 +4,19 @@ Examples and texts become TF-IDF vectors over all words of the examples;
 document frequencies come from the whole corpus. Words weigh more the better
 they tell the two labels apart, and none is left out, so that rare words count
 too. A text's nearest examples by cosine vote on its label, each with its
-similarity; faint ones count less than in proportion. The search is exact: an inverted index is read word by word, in
-falling order of what a word can add to a cosine, until the words left cannot
-lift any but a few examples to the k-th best cosine found; those few are then
-scored in full.
+similarity; faint ones count less than in proportion.
+
+The search is exact. The lists of an inverted index are cut into blocks of
+examples, and each word's largest weight in a block bounds what it can add there.
+The words are read in falling order of these bounds, until the words left cannot
+lift any but a few examples, in the blocks still open, to the k-th best cosine
+found; those few are then scored in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.llm.byte_pairs import _ranges
 from heldout.llm.words import PUNCTUATED, column_function, slices
 
 #: At most so many labelled examples are used, chosen by a hash of their ids.
@@ -30,40 +35,79 @@ NEIGHBOURS = 25
 #: Votes of the base rate, so that faint resemblance alone decides nothing.
 PRIOR_VOTES = 1.0
 #: So many examples per neighbour are scored in full at the end of a search.
-_LAST = 8
+_LAST = 2
+#: Examples to a block.
+BLOCK = 512
+_STEPS = 60_000
+#: More than 32-bit sums of weights are off by.
+_ROUNDING = 1e-5
+#: So many texts are looked up together.
+_TEXTS = 64
+#: A list that holds more than one example in so many is also kept as a full row.
+_SPARSE = 12
 
 
 class ExampleIndex:
-    """Inverted index over the unit vectors of labelled examples; ``idf`` is the weight of each word."""
+    """Inverted index over the unit vectors of labelled examples; ``idf`` is the weight of each word.
+
+    The vectors lie end to end: ``term`` holds the words of each example,
+    ascending, ``counts`` how often it has them, and ``ends`` where it begins. The
+    examples are sorted by their heaviest word and cut into blocks, and each word
+    keeps its largest weight in every block. The driver only holds these arrays;
+    the index is made from them where it is first searched.
+    """
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]],
-                 words: np.ndarray, idf: np.ndarray):
-        self.words, self.idf, self.ids, self.toxic = words, idf, ids, toxic
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, ends: np.ndarray, term: np.ndarray, counts: np.ndarray, words: np.ndarray, idf: np.ndarray):
+        self.words, self.idf, self.ids, self.toxic, self.ends = words, idf, ids, toxic, ends
         self.base_rate = float(toxic.mean()) if len(toxic) else 0.0
-        self.ends = np.cumsum([0, *(len(t) for t, _ in vectors)])
-        self.term = np.concatenate([np.zeros(0, np.int32), *(t.astype(np.int32) for t, _ in vectors)])
-        counts = np.concatenate([np.zeros(0), *(c for _, c in vectors)]).astype(np.int64)
-        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        self._invert()
-
-    def _invert(self) -> None:
-        own = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.ends))
-        weight = (1 + np.log(self.counts.astype(float))) * self.idf[self.term]
-        norms = np.sqrt(np.bincount(own, weight * weight, len(self.ids)))
-        self.unit_weight = (weight / norms[own]).astype(np.float32)
-        by = np.argsort(self.term, kind="stable")
+        self.term, self.counts = term.astype(np.int32), counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+        self.ready = False
+
+    def _prepare(self) -> None:
+        """Weigh, sort and invert the vectors."""
+        n = len(self.ids)
+        sizes = np.diff(self.ends)
+        own = np.repeat(np.arange(n, dtype=np.int32), sizes)
+        weight = ((1 + np.log(self.counts, dtype=np.float32)) * self.idf[self.term]).astype(np.float32)
+        norms = np.sqrt(np.bincount(own, weight * weight, n)).astype(np.float32)
+        heaviest = np.zeros(n, np.int64)
+        full = np.flatnonzero(sizes)
+        if len(full):
+            hit = np.flatnonzero(weight == np.repeat(np.maximum.reduceat(weight, self.ends[full]), sizes[full]))
+            heaviest[own[hit]] = self.term[hit]
+        order = np.lexsort((self.ids, heaviest))
+        weight /= norms[own]
+        at = _ranges(self.ends[order], sizes[order]).astype(np.int32)
+        self.ids, self.toxic = self.ids[order], self.toxic[order]
+        self.term, self.unit_weight, self.counts = self.term[at], weight[at], None
+        del weight, at
+        self.ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        own = np.repeat(np.arange(n, dtype=np.int32), sizes[order])
+        by = np.argsort(self.term, kind="stable").astype(np.int32)
         self.at, self.weight = own[by], self.unit_weight[by]
-        self.begins = np.searchsorted(self.term[by], np.arange(len(self.words) + 1))
-        self.most = np.zeros(len(self.words))
-        np.maximum.at(self.most, self.term, self.unit_weight)
-
-    def __getstate__(self) -> dict:
-        """Only the counts travel; the rest is made from them again."""
-        return {x: getattr(self, x) for x in ("words", "idf", "ids", "toxic", "base_rate", "ends", "term", "counts")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._invert()
+        del own, by
+        lists = np.bincount(self.term, minlength=len(self.words))
+        self.begins = np.concatenate([[0], np.cumsum(lists)])
+        self.blocks, self.block_starts = -(-n // BLOCK), np.arange(0, n, BLOCK)
+        # The largest weight of each word in each block, in steps rounded up.
+        most = np.zeros(len(self.words) * self.blocks, np.uint16)
+        cell = np.repeat(np.arange(len(self.words)) * self.blocks, lists)
+        cell += self.at // BLOCK
+        if len(cell):
+            first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            cell = cell[first]
+            most[cell] = np.ceil(np.minimum(np.maximum.reduceat(self.weight, first), 1) * _STEPS)
+        self.most = most.reshape(len(self.words), self.blocks)
+        # Words of very many examples are also kept as full rows, which are quicker to add.
+        common = np.flatnonzero(np.diff(self.begins) * _SPARSE > n)
+        self.row = np.full(len(self.words), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), np.float32)
+        for i, t in enumerate(common):
+            a, b = self.begins[t], self.begins[t + 1]
+            self.rows[i, self.at[a:b]] = self.weight[a:b]
+        self.sought = np.zeros(len(self.words))
+        self.ready = True
 
     def unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[terms]
@@ -72,44 +116,66 @@ class ExampleIndex:
     def _cosines(self, some: np.ndarray, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Cosines of some examples with the unit vector of ``terms`` (ascending)."""
         sizes = self.ends[some + 1] - self.ends[some]
-        own = np.repeat(np.arange(len(some)), sizes)
-        at = np.arange(len(own)) + np.repeat(self.ends[some] - np.cumsum(sizes) + sizes, sizes)
-        place = np.minimum(np.searchsorted(terms, self.term[at]), len(terms) - 1)
-        return np.bincount(own, self.unit_weight[at] * weight[place] * (terms[place] == self.term[at]), len(some))
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples with a cosine over 0; ties go to smaller ids."""
-        terms, weight = self.unit(terms, counts)
-        bound = weight * self.most[terms]
-        order = np.argsort(-bound, kind="stable")
-        left = bound.sum() - np.cumsum(bound[order])
-        scores, read, some = np.zeros(len(self.ids)), 0, None
-        for i, rest in zip(order, left, strict=True):
-            a, b = self.begins[terms[i]], self.begins[terms[i] + 1]
-            scores[self.at[a:b]] += weight[i] * self.weight[a:b]
-            read += b - a
-            # Looking for the k-th best costs about as much as reading the words of so many examples.
-            if read >= len(scores) > k:
-                read, least = 0, np.partition(scores, -k)[-k]
-                if rest < least and np.count_nonzero(scores + rest >= least - 1e-9) <= _LAST * k:
-                    some = np.flatnonzero(scores + rest >= least - 1e-9)
-                    break
-        if some is None:
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-            some = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
-            cosines = scores[some]
-        else:
+        at = _ranges(self.ends[some], sizes)
+        self.sought[terms] = weight
+        products = self.unit_weight[at] * self.sought[self.term[at]]
+        self.sought[terms] = 0
+        return np.bincount(np.repeat(np.arange(len(some)), sizes), products, len(some))
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the words (ascending) and counts of each text, the positions and cosines of its ``k`` nearest examples.
+
+        Only cosines over 0 count, and ties go to smaller ids. What the commonest
+        words add is worked out for all texts at once.
+        """
+        if not self.ready:
+            self._prepare()
+        texts = [self.unit(terms, counts) for terms, counts in texts]
+        common = np.zeros((len(texts), len(self.rows)), np.float32)
+        for i, (terms, weight) in enumerate(texts):
+            row = self.row[terms]
+            common[i, row[row >= 0]] = weight[row >= 0]
+        for (terms, weight), scores in zip(texts, common @ self.rows, strict=True):
+            some = self._possible(terms, weight, scores, k)
             cosines = self._cosines(some, terms, weight)
-        best = np.lexsort((self.ids[some], -np.round(cosines, 9)))[:k]
-        return some[best], cosines[best]
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """The score of a text with these words, and the examples it rests on with their cosines."""
-        near, cosines = self.nearest(terms, counts) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
-        # Relative to the nearest, so that a few close examples outweigh many faint ones.
-        weight = cosines**2 / cosines.max(initial=1e-9)
-        votes = weight @ self.toxic[near] + PRIOR_VOTES * self.base_rate
-        return float(votes / (weight.sum() + PRIOR_VOTES)), self.ids[near].tolist(), cosines.tolist()
+            best = np.lexsort((self.ids[some], -np.round(cosines, 9)))[:k]
+            best = best[cosines[best] > 0]
+            yield some[best], cosines[best]
+
+    def _possible(self, terms: np.ndarray, weight: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+        """The examples that can be among the ``k`` nearest; ``scores`` holds what the commonest words add."""
+        n = len(self.ids)
+        if n <= k:
+            return np.arange(n)
+        rare = self.row[terms] < 0
+        terms, weight = terms[rare], weight[rare].astype(np.float32)
+        bounds = self.most[terms] * (weight / np.float32(_STEPS))[:, None]
+        order = np.argsort(-bounds.max(1, initial=0), kind="stable")
+        # What the words not yet read can add to a cosine, block by block.
+        left = np.cumsum(bounds[order[::-1]], 0)[::-1]
+        terms, weight = terms[order], weight[order]
+        sizes = self.begins[terms + 1] - self.begins[terms]
+        # Looking for the k-th best costs about as much as reading lists of so many examples.
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // (n // 2 + 1), prepend=-1)).tolist()
+        for step, end in pairwise([*cuts, len(terms)]):
+            least = np.partition(scores, -k)[-k] - _ROUNDING
+            open_blocks = np.flatnonzero(np.maximum.reduceat(scores, self.block_starts) + left[step] >= least)
+            inside = (open_blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            inside = inside[: np.searchsorted(inside, n)]
+            found = inside[scores[inside] + left[step][inside // BLOCK] >= least]
+            if len(found) <= _LAST * k:
+                return found
+            at = _ranges(self.begins[terms[step:end]], sizes[step:end])
+            scores = scores + np.bincount(self.at[at], self.weight[at] * np.repeat(weight[step:end], sizes[step:end]), n)
+        return np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] - _ROUNDING, _ROUNDING / 10))
+
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int], list[float]]]:
+        """The score of each text with these words, and the examples it rests on with their cosines."""
+        for near, cosines in self.nearest(texts):
+            # Relative to the nearest, so that a few close examples outweigh many faint ones.
+            weight = cosines**2 / cosines.max(initial=1e-9)
+            votes = weight @ self.toxic[near] + PRIOR_VOTES * self.base_rate
+            yield float(votes / (weight.sum() + PRIOR_VOTES)), self.ids[near].tolist(), cosines.tolist()
 
 
 def _found(column: pa.Array, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,7 +197,7 @@ def _word_counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             cuts = np.searchsorted(texts.text, np.arange(len(texts) + 1))
             both += [np.unique(texts.hashes[a:b], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         yield pa.StructArray.from_arrays([pa.array([x[0].view(np.int64) for x in both], pa.list_(pa.int64())),
-                                          pa.array([x[1] for x in both], pa.list_(pa.int64()))], ["words", "counts"])
+                                          pa.array([x[1] for x in both], pa.list_(pa.int32()))], ["words", "counts"])
 
 
 def _frequencies(words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -150,18 +216,27 @@ def _frequencies(words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _votes(columns: Iterator[pa.Array], index) -> Iterator[pa.Array]:
     known: dict[bytes, tuple] = {}
     for column in columns:
-        out = []
-        for terms, counts in _found(column, index.value.words):
-            key = terms.tobytes() + counts.tobytes()
-            if key not in known:
-                if len(known) >= 5_000:
-                    known.clear()
-                known[key] = index.value.vote(terms, counts)
-            out.append(known[key])
+        out, texts = [], _found(column, index.value.words)
+        while some := list(islice(texts, _TEXTS)):
+            if len(known) >= 5_000:
+                known.clear()
+            keys = [terms.tobytes() + counts.tobytes() for terms, counts in some]
+            new = {key: text for key, text in zip(keys, some, strict=True) if key not in known}
+            known.update(zip(new, index.value.votes(list(new.values())), strict=True))
+            out += [known[key] for key in keys]
         kinds = {"score": pa.float64(), "neighbours": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())}
         yield pa.StructArray.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds.values())], list(kinds))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the place of each key among them, in 32 bits."""
+    words = np.unique(keys)
+    term = np.empty(len(keys), np.int32)
+    for at in range(0, len(keys), 1 << 20):
+        term[at : at + (1 << 20)] = np.searchsorted(words, keys[at : at + (1 << 20)])
+    return words, term
+
+
 def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Index the labelled examples among ``docs`` (doc_id, text); ``labels`` has doc_id and toxic (0 or 1).
 
@@ -178,12 +253,12 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     distinct = examples.groupBy(F.sha2("text", 256).alias("sha")).agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*")
     ids = [(r.doc_id, r.toxic) for r in distinct.collect()]
     picked = F.broadcast(spark.createDataFrame(ids, "doc_id bigint, toxic int"))
-    counts = column_function(_word_counts, "struct<words: array<bigint>, counts: array<bigint>>")
+    counts = column_function(_word_counts, "struct<words: array<bigint>, counts: array<int>>")
     # The words of at most MAX_EXAMPLES texts.
     rows = docs.join(picked, "doc_id").select("doc_id", "toxic", counts("text").alias("v")).select("doc_id", "toxic", "v.*").toArrow().sort_by("doc_id")
     ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
     sizes = pc.list_value_length(rows["words"]).to_numpy()
-    words, term = np.unique(pc.list_flatten(rows["words"]).to_numpy().astype(np.int64).view(np.uint64), return_inverse=True)
+    words, term = _numbered(pc.list_flatten(rows["words"]).to_numpy().view(np.uint64))
     frequency = np.zeros(len(words))
     found = docs.select("text").mapInArrow(_frequencies(spark.sparkContext.broadcast(words)), "term bigint, texts bigint")
     found = found.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
@@ -193,9 +268,9 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     texts, toxic_texts = np.bincount(term, minlength=len(words)), np.bincount(term, np.repeat(toxic, sizes), len(words))
     telling = (toxic_texts - share * texts) ** 2 / (share * (1 - share) * texts + 1)
     weight = (np.log((docs.count() + 1) / (frequency + 1)) + 1e-3) * (LEAST_TELLING + telling)
-    cuts = np.cumsum(sizes)[:-1]
-    vectors = list(zip(np.split(term, cuts), np.split(pc.list_flatten(rows["counts"]).to_numpy().astype(float), cuts), strict=True)) if len(ids) else []
-    return ExampleIndex(ids, toxic, vectors, words, weight)
+    counts = pc.list_flatten(rows["counts"]).to_numpy()
+    del rows, found
+    return ExampleIndex(ids, toxic, np.concatenate([[0], np.cumsum(sizes)]), term, counts, words, weight.astype(np.float32))
 
 
 def scorer(spark: SparkSession, index: ExampleIndex) -> Callable[[str], Column]:

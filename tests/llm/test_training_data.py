@@ -164,13 +164,15 @@ def test_nearest_examples_are_exact():
     r = np.random.default_rng(5)
     vectors = [(np.sort(r.choice(30, r.integers(1, 6), replace=False)), r.integers(1, 4, 1)[0] * np.ones(1)) for _ in range(700)]
     vectors = [(t, np.repeat(c, len(t))) for t, c in vectors]
-    index = toxicity.ExampleIndex(np.arange(700), r.integers(0, 2, 700).astype(float), vectors, np.arange(30, dtype=np.uint64), r.random(30) + 0.5)
+    ends = np.cumsum([0, *(len(t) for t, _ in vectors)])
+    index = toxicity.ExampleIndex(np.arange(700), r.integers(0, 2, 700).astype(float), ends, np.concatenate([t for t, _ in vectors]),
+                                  np.concatenate([c for _, c in vectors]).astype(int), np.arange(30, dtype=np.uint64), r.random(30) + 0.5)
     dense = np.zeros((700, 30))
     for i, v in enumerate(vectors):
         terms, weight = index.unit(*v)
         dense[i, terms] = weight
-    for i in range(50):
-        _, cosines = index.nearest(*vectors[i], k=10)
+    for i, (near, cosines) in enumerate(index.nearest(vectors[:50], k=10)):
+        assert np.allclose((dense @ dense[i])[index.ids[near]], cosines)
         assert np.allclose(cosines, np.sort(dense @ dense[i])[::-1][:10])
 
 
