@@ -41,6 +41,8 @@ BLOCK = 512
 _STEPS = 60_000
 #: More than 32-bit sums of weights are off by.
 _ROUNDING = 1e-5
+#: The lists of so many words are inverted at once.
+_WORDS = 1 << 14
 #: So many texts are looked up together.
 _TEXTS = 64
 #: A list that holds more than one example in so many is also kept as a full row.
@@ -91,12 +93,13 @@ class ExampleIndex:
         self.blocks, self.block_starts = -(-n // BLOCK), np.arange(0, n, BLOCK)
         # The largest weight of each word in each block, in steps rounded up.
         most = np.zeros(len(self.words) * self.blocks, np.uint16)
-        cell = np.repeat(np.arange(len(self.words)) * self.blocks, lists)
-        cell += self.at // BLOCK
-        if len(cell):
-            first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-            cell = cell[first]
-            most[cell] = np.ceil(np.minimum(np.maximum.reduceat(self.weight, first), 1) * _STEPS)
+        for low in range(0, len(self.words), _WORDS):
+            high = min(low + _WORDS, len(self.words))
+            some = slice(self.begins[low], self.begins[high])
+            cell = np.repeat(np.arange(low, high) * self.blocks, lists[low:high]) + self.at[some] // BLOCK
+            first = np.flatnonzero(np.diff(cell, prepend=-1))
+            if len(first):
+                most[cell[first]] = np.ceil(np.minimum(np.maximum.reduceat(self.weight[some], first), 1) * _STEPS)
         self.most = most.reshape(len(self.words), self.blocks)
         # Words of very many examples are also kept as full rows, which are quicker to add.
         common = np.flatnonzero(np.diff(self.begins) * _SPARSE > n)
