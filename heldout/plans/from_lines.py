@@ -14,10 +14,11 @@ from heldout.functions import columns as C
 from heldout.functions.stopwords import DEFAULT_STOPWORDS
 from heldout.operators import estimate as E
 from heldout.operators import filters as FL
+from heldout.operators import interpolation
 from heldout.operators import phrases as P
 from heldout.operators import ranking as RK
 from heldout.operators import records as R
-from heldout.operators import spelling
+from heldout.operators import spelling, substitutes
 from heldout.plans import estimation as J
 from heldout.plans.workspace import (broadcast_if_small, materialize, new_run_folder,
                                      scratch_folder)
@@ -254,6 +255,16 @@ def respelled_trigrams(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.respelled_trigrams(_counts(spark, folder))
 
 
+def interpolated_next_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The conditional probability of every kept trigram's next word, blended from triples, pairs and single words."""
+    return interpolation.interpolated_next_words(_counts(spark, folder))
+
+
+def words_used_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word, the five words with the most similar next words."""
+    return substitutes.words_used_alike(_counts(spark, folder))
+
+
 def context_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Per context: continuations, probability sum and maximum, zero rows."""
     return _model(spark, folder).groupBy("w1", "w2").agg(

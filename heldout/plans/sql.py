@@ -708,3 +708,13 @@ widest AS (SELECT *, max(abs(gap)) OVER (PARTITION BY corpus, w1, w2, w3) AS mos
 SELECT corpus, w1, w2, w3, occurrences, CASE WHEN most > 0 THEN year END AS change_year, gap AS shift
 FROM widest WHERE abs(gap) >= most - 1e-12
 QUALIFY row_number() OVER (PARTITION BY corpus, w1, w2, w3 ORDER BY year) = 1"""
+
+WORDS_USED_ALIKE = f"""
+WITH {LINE_FIELDS},
+followers AS (SELECT w1 AS word, w2 AS follower FROM counts UNION SELECT w2, w3 FROM counts),
+sizes AS (SELECT word, count(*) AS n FROM followers GROUP BY word),
+met AS (SELECT a.word, b.word AS alike, count(*)::BIGINT AS shared FROM followers a JOIN followers b USING (follower) WHERE a.word <> b.word GROUP BY ALL),
+measured AS (SELECT met.*, shared::DOUBLE / (a.n + b.n - shared) AS similarity FROM met JOIN sizes a USING (word) JOIN sizes b ON b.word = alike)
+SELECT word, (row_number() OVER ranks)::INTEGER AS rank, alike, shared, similarity FROM measured
+WINDOW ranks AS (PARTITION BY word ORDER BY similarity DESC, shared DESC, alike)
+QUALIFY row_number() OVER ranks <= 5"""
