@@ -59,7 +59,7 @@ def test_no_files(spark):
 
 
 def test_cosines_equal_a_plain_computation(spark):
-    """Each text is the notice itself with a few words changed, and is compared from where the notice begins."""
+    """Each text is the notice itself with a few words changed, and is compared wherever one of its rarest words suggests that it begins."""
     template = re.findall("[a-z0-9]+", TEMPLATES[1][1].lower())
     texts = [prose(i, 60) for i in range(50)]
     changed = {}
@@ -77,5 +77,13 @@ def test_cosines_equal_a_plain_computation(spark):
     def cosine(a: dict, b: dict) -> float:
         return sum(x * b.get(w, 0) for w, x in a.items()) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
     got = {r.file_id: r.cosine for r in licences.stated_licences(spark.createDataFrame(list(enumerate(texts)), "file_id int, text string"), TEMPLATES[1:2]).collect()}
-    close = {i: cosine(vector(template), vector(words)) for i, words in changed.items()}
+    whole = vector(template)
+    length = math.sqrt(sum(x * x for x in whole.values()))
+    rarity = {w: x / template.count(w) for w, x in whole.items()}
+    rare = licences.first_words({w: x / length for w, x in whole.items()}, 0.99 * licences.LEAST_COSINE**2, rarity)
+    close = {}
+    for i, words in changed.items():
+        starts = {max(at - template.index(w), 0) for at, w in enumerate(words) if w in rare}
+        assert 0 in starts
+        close[i] = max(cosine(whole, vector(words[start : start + len(template)])) for start in starts)
     assert got == pytest.approx({i: x for i, x in close.items() if x >= licences.LEAST_COSINE}, abs=1e-6)
