@@ -30,16 +30,19 @@ def respelled_trigrams(counts: DataFrame) -> DataFrame:
     costs more than the rows it returns. Columns: ngram (the rarer), usual,
     ngram_occurrences, usual_occurrences.
     """
-    rows = materialize(counts.select(C.trigram_text("w1", "w2", "w3").alias("text"), (F.col("r0") + F.col("r1")).alias("n")),
+    rows = materialize(counts.select(F.monotonically_increasing_id().alias("row"), C.trigram_text("w1", "w2", "w3").alias("text"), (F.col("r0") + F.col("r1")).alias("n")),
                        f"{scratch_folder(counts.sparkSession, 'spelling')}/trigrams")
 
-    def filed(prefix: str, keys: Column) -> DataFrame:
-        return rows.select(F.explode(F.transform(keys, lambda x: F.xxhash64(x))).alias("key"), F.col("text").alias(f"{prefix}_text"), F.col("n").alias(f"{prefix}_n"))
+    def filed(row: str, keys: Column) -> DataFrame:
+        return rows.select(F.explode(F.transform(keys, lambda x: F.xxhash64(x))).alias("key"), F.col("row").alias(row))
 
+    # Spark takes the filed rows for as small as the trigrams, which are many times fewer, and would broadcast them.
+    # They carry a number in place of the text, which only those that meet look up.
     # A tab never occurs in a word, so it marks the gap and with it the place.
-    gapped = filed("a", _without("text", "\t")).join(filed("b", _without("text", "\t")), "key").where("a_text < b_text")
-    shorter = filed("a", _without("text", "")).join(filed("b", F.array("text")), "key")
-    met = gapped.union(shorter).where(F.levenshtein("a_text", "b_text") == 1)
+    gapped = filed("a", _without("text", "\t")).join(filed("b", _without("text", "\t")).hint("merge"), "key").where("a < b")
+    shorter = filed("a", _without("text", "")).join(filed("b", F.array("text")).hint("merge"), "key")
+    left, right = (rows.select(F.col("row").alias(x), F.col("text").alias(f"{x}_text"), F.col("n").alias(f"{x}_n")) for x in "ab")
+    met = gapped.union(shorter).join(left, "a").join(right, "b").where(F.levenshtein("a_text", "b_text") == 1)
     a, b = (F.struct(F.col(f"{x}_n").alias("n"), F.col(f"{x}_text").alias("text")) for x in "ab")
     # The usual one has more occurrences; with as many, it is the smaller text.
     a_usual = (F.col("a_n") > F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_text") < F.col("b_text")))

@@ -73,6 +73,13 @@ def test_respellings_equal_comparing_all_pairs(spark):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_respellings_are_not_broadcast(spark):
+    counts = spark.createDataFrame([("red", "fox", "She", 1, 0), ("red", "fox", "Shee", 2, 0)], COUNTS)
+    found = spelling.respelled_trigrams(counts)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin [key#") == 2 and found.count() == 1
+
+
 def drawn(model: list[tuple], phrase: int, words: int) -> str | None:
     """One phrase by running totals over the sorted rows."""
     text: list[str] = []
