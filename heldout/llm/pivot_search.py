@@ -7,9 +7,10 @@ inner product. Vectors are scored in falling order of that bound until it is
 below the k-th best score found, so the result is exact.
 
 Vectors travel in blocks of a few thousand, and every block of queries meets
-every block of vectors. The vectors' blocks are dealt over numbered parts, as
-many as there are blocks, and each block of queries goes to every part, so the
-search spreads over as many tasks.
+every block of vectors. The vectors' blocks are dealt over numbered parts, one
+for each block up to the number of shuffle partitions, and each block of queries
+goes to every part. So the search spreads over as many tasks, and what is
+shuffled grows in proportion to the vectors.
 """
 
 from __future__ import annotations
@@ -114,12 +115,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
     for dim in {len(r.vector) for r in rows}:
         pivots[dim] = np.array([r.vector for r in rows if len(r.vector) == dim], np.float64).reshape(-1, dim)
         pivot_ids[dim] = np.array([r.vec_id for r in rows if len(r.vector) == dim], np.int64)
-    parts = vectors.count() // BLOCK + 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(vectors.count() // BLOCK + 1, tasks)
     blocks = vectors.mapInArrow(_packer(pivots, BLOCK), _PACKED).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     asked = queries.mapInArrow(_packer(pivots, QUERIES), _PACKED).select(
         F.col("dim").alias("query_dim"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("distances").alias("query_distances"),
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("query_part"))
-    found = blocks.where("dim > 0").join(asked, F.expr("part = query_part and dim = query_dim")).mapInArrow(
+    # Spark takes the queries for as small as before they were repeated for every part, and would broadcast all of them.
+    # The number keeps it from merging parts into a few tasks: they are small, but the search in them is long.
+    found = blocks.where("dim > 0").repartition(tasks, "part", "dim").join(asked.hint("merge"), F.expr("part = query_part and dim = query_dim")).mapInArrow(
         _searcher(pivots, pivot_ids, k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

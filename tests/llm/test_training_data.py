@@ -232,6 +232,13 @@ def test_pivot_search(spark):
     assert pivot_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_pivot_search_does_not_broadcast_repeated_queries(spark):
+    vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.col("id"), F.lit(1).cast("bigint")).alias("vector"))
+    found = pivot_search.top_products(vectors, vectors.where("vec_id % 50 == 0"))
+    assert len(found.collect()) == 10
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def test_url_rules(spark):
     urls = {"http://Sub.Example.ORG/es/x?a": "example.org/es/", "http://example.org/fr": "org/", "https://a.com/de/": "com/de/",
             "http://notorg/": None, "http://evil.net/x.example.org/es/": None, "nothing": None, None: None, "http://org": None}
