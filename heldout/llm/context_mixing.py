@@ -4,9 +4,10 @@ A text is a sequence of lower-case bytes and an end, and each byte a path of
 binary decisions down a Huffman tree. For every decision, hashed tables of
 counts from the training texts give one prediction for each of several context
 lengths. A weighted sum of their logits is the model's prediction. The weights
-depend on how often the word so far was seen, and while a text is read they
-are refined by what it has shown so far. The product of all predictions is the
-probability of the whole text; it sums to 1 over all texts.
+depend on how often the word so far was seen. They are fitted on every decision
+of the training texts, each predicted from the counts without itself, and while
+a text is read they are refined by what it has shown so far. The product of all
+predictions is the probability of the whole text; it sums to 1 over all texts.
 
 Beside it stands a baseline: add-one word frequencies of the training texts.
 """
@@ -18,14 +19,13 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.llm.byte_pairs import _ranges
 from heldout.llm.scratch import Scratch
-from heldout.llm.words import SPACE, Texts, column_function, slices
+from heldout.llm.words import SPACE, Texts, column_function, mixed, slices
 
 #: Contexts: the word so far, the last two bytes, and the last four.
 MODELS = 3
@@ -36,11 +36,12 @@ GATES = 8
 END = 256
 #: The commonest words travel to every task; the counts of all others are joined.
 COMMON = 1 << 17
-#: One training text in so many fits the weights instead of the counts, and at most so many texts do.
-WEIGHT_SHARE, WEIGHT_TEXTS = 100, 256
+#: To fit the weights, logits are kept in so many steps of 1/2 around 0, and equal decisions are counted.
+LEVELS = 32
 #: Weights are refined after so many bytes, then after twice as many, and start anew with each segment.
 FIRST_BLOCK, SEGMENT = 512, 1 << 16
-_CHUNK = 1 << 16
+_CHUNK, _KIND_CHUNK = 1 << 16, 1 << 18
+_KINDS = (GATES, *[LEVELS] * MODELS, 2)
 #: So many counts of words are summed in a task before they are sent on.
 _HELD = 3_000_000
 _END_WORD = np.int64(1)
@@ -129,22 +130,19 @@ class MixingModel:
             np.multiply(self.logits[i].take(s), np.float32(1 / SCALE), out=x[i])
         return turns, x, self.gates.take(slots[0]).astype(np.intp), counts
 
-    def fit(self, sample: list[Texts], steps: int = 8) -> None:
-        """Newton steps of logistic regression over all texts of ``sample`` for the weights of every gate."""
-        for _ in range(steps):
-            pull, spread, seen = np.zeros((GATES, MODELS)), np.zeros((GATES, MODELS, MODELS)), np.zeros(GATES)
-            for texts in sample:
-                turns, x, gates, _ = self.inputs(*_symbols(texts)[:2])
-                for gate in range(GATES):
-                    own = gates == gate
-                    a = x[:, own]
-                    p = 1 / (1 + np.exp(-(self.weights[gate] @ a)))
-                    pull[gate] += a @ (turns[own] - p)
-                    spread[gate] += (a * (p * (1 - p))) @ a.T
-                    seen[gate] += a.shape[1]
-            for gate in np.flatnonzero(seen > 100):
-                w = self.weights[gate].astype(float)
-                self.weights[gate] = w + np.linalg.solve(spread[gate] + np.eye(MODELS), pull[gate] - (w - 1 / MODELS))
+    def fit(self, kinds: np.ndarray, seen: np.ndarray, steps: int = 8) -> None:
+        """Newton steps of logistic regression for the weights of every gate, over ``seen`` decisions of each kind."""
+        gates, *levels, turns = np.unravel_index(kinds, _KINDS)
+        x = (np.array(levels) - LEVELS // 2) / 2
+        for gate in range(GATES):
+            own = gates == gate
+            a, n, turn, w = x[:, own], seen[own], turns[own], self.weights[gate].astype(float)
+            if n.sum() > 100:
+                for _ in range(steps):
+                    p = 1 / (1 + np.exp(-(w @ a)))
+                    spread = (a * (n * p * (1 - p))) @ a.T
+                    w = w + np.linalg.solve(spread + np.eye(MODELS), a @ (n * (turn - p)) - (w - 1 / MODELS))
+                self.weights[gate] = w
 
     def score(self, texts: Texts) -> np.ndarray:
         """The log10 probability of each text."""
@@ -244,38 +242,76 @@ def _decision_counter(code: ByteCode):
                         some = pairs[at : at + _CHUNK]
                         turns, (slots,), lengths = _decisions(code, (some & _SYMBOL).astype(np.int64), [(some >> _SYMBOL_BITS).astype(np.uint32)])
                         np.add.at(own, slots * 2 + turns.astype(np.int64), np.repeat(seen[at : at + _CHUNK], lengths))
-        for i, table in enumerate(turns_at.reshape(MODELS, SLOTS, 2)):
-            used = np.flatnonzero(table.any(1))
-            for some in np.array_split(used, len(used) // 500_000 + 1):
-                yield pa.RecordBatch.from_arrays([pa.array(some + i * SLOTS), *(pa.array(table[some, t].astype(np.int64)) for t in (0, 1))], ["slot", "zeros", "ones"])
+        for i, part in enumerate(turns_at.reshape(-1, 2 * _PART)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part.tobytes()])], ["part", "counts"])
     return count
 
 
 _PART = 1 << 16
+_PARTS = MODELS * SLOTS // _PART
 
 
-def _packed_part(rows: pd.DataFrame) -> pd.DataFrame:
-    """Logits and gates of one part of the tables."""
-    logits, gates = np.zeros(_PART, np.int8), np.zeros(_PART, np.uint8)
-    at, zeros, ones = (rows[x].to_numpy() for x in ("slot", "zeros", "ones"))
-    logits[at % _PART] = np.clip(np.rint(np.log((ones + 0.3) / (zeros + 0.3)) * SCALE), -127, 127)
-    gates[at % _PART] = np.minimum(np.log2(zeros + ones) + 1, GATES - 1)
-    return pd.DataFrame({"part": [at[0] // _PART], "logits": [logits.tobytes()], "gates": [gates.tobytes()]})
+def _packed_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each part of the tables; give its logits and gates, and those of a decision that is left out itself."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            total.setdefault(part, np.zeros(2 * _PART, np.int64))[:] += np.frombuffer(counts.as_buffer(), np.int32)
+
+    def gates(n: np.ndarray) -> bytes:
+        return np.where(n > 0, np.minimum(np.log2(np.maximum(n, 1)) + 1, GATES - 1), 0).astype(np.uint8).tobytes()
+
+    for part, counts in total.items():
+        zeros, ones = counts.reshape(-1, 2).T
+        logits = np.clip(np.rint(np.log((ones + 0.3) / (zeros + 0.3)) * SCALE), -127, 127).astype(np.int8)
+        others = np.stack([np.log((ones + 0.3) / (np.maximum(zeros - 1, 0) + 0.3)), np.log((np.maximum(ones - 1, 0) + 0.3) / (zeros + 0.3))], 1)
+        levels = (np.clip(np.rint(others * 2), 1 - LEVELS // 2, LEVELS // 2 - 1) + LEVELS // 2).astype(np.uint8)
+        row = {"part": part, "logits": logits.tobytes(), "gates": gates(zeros + ones), "levels": levels.tobytes(), "other_gates": gates(zeros + ones - 1)}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _kind_counter(code: ByteCode, levels, gates):
+    """Count the decisions of texts by gate, level of each context length, and turn."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(math.prod(_KINDS), np.int64)
+        for batch in batches:
+            for texts in slices(batch.column(0), lower=True):
+                symbols, contexts, _ = _symbols(texts)
+                # Equal symbols after the same bytes are counted first; the last four bytes include the last two.
+                pairs = mixed(contexts[0].astype(np.uint64) << np.uint64(32) | contexts[2]) & ~_SYMBOL | symbols.astype(np.uint64)
+                order = np.argsort(pairs)
+                pairs = pairs[order]
+                ends = np.flatnonzero(np.append(pairs[1:] != pairs[:-1], True))
+                times, order = np.diff(ends, prepend=-1), order[ends]
+                for at in range(0, len(order), _KIND_CHUNK):
+                    some = order[at : at + _KIND_CHUNK]
+                    turns, slots, lengths = _decisions(code, symbols[some], contexts[:, some])
+                    turns, kind = turns.astype(np.int64), gates.value.take(slots[0]).astype(np.int64)
+                    for table, own in zip(levels.value, slots, strict=True):
+                        kind = kind * LEVELS + table.take(own * 2 + turns)
+                    seen += np.bincount(kind * 2 + turns, np.repeat(times[at : at + _KIND_CHUNK], lengths), len(seen)).astype(np.int64)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["kind", "n"])
+    return count
 
 
-def train(texts: DataFrame, fitting: DataFrame, code: ByteCode) -> MixingModel:
-    """Count all decisions in ``texts`` (text), and fit the weights on ``fitting``, a bounded sample."""
-    slots = texts.mapInArrow(_decision_counter(code), "slot bigint, zeros bigint, ones bigint").groupBy("slot").agg(
-        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    parts = slots.groupBy((F.col("slot") / _PART).cast("bigint").alias("group")).applyInPandas(_packed_part, "part bigint, logits binary, gates binary")
-    # The tables have a fixed size, a byte or two for each slot.
-    logits, gates = np.zeros(MODELS * SLOTS, np.int8), np.zeros(MODELS * SLOTS, np.uint8)
+def train(texts: DataFrame, code: ByteCode) -> MixingModel:
+    """Count all decisions in ``texts`` (text), then fit the weights on all of them."""
+    parts = texts.mapInArrow(_decision_counter(code), "part bigint, counts binary").repartition(_PARTS, "part").mapInArrow(
+        _packed_parts, "part bigint, logits binary, gates binary, levels binary, other_gates binary")
+    # The tables have a fixed size, a few bytes for each slot.
+    tables = {"logits": np.zeros((_PARTS, _PART), np.int8), "gates": np.zeros((_PARTS, _PART), np.uint8),
+              "levels": np.zeros((_PARTS, 2 * _PART), np.uint8), "other_gates": np.zeros((_PARTS, _PART), np.uint8)}
     for r in parts.collect():
-        logits[r.part * _PART : (r.part + 1) * _PART] = np.frombuffer(r.logits, np.int8)
-        gates[r.part * _PART : (r.part + 1) * _PART] = np.frombuffer(r.gates, np.uint8)
-    model = MixingModel(code, logits.reshape(MODELS, -1), gates[:SLOTS])
-    sample = pa.array([r.text for r in fitting.collect()], pa.string())
-    model.fit(list(slices(sample, lower=True)))
+        for name, table in tables.items():
+            table[r.part] = np.frombuffer(r[name], table.dtype)
+    model = MixingModel(code, tables["logits"].reshape(MODELS, -1), tables["gates"].reshape(-1)[:SLOTS])
+    send = texts.sparkSession.sparkContext.broadcast
+    kinds = texts.mapInArrow(_kind_counter(code, send(tables["levels"].reshape(MODELS, -1)), send(tables["other_gates"].reshape(-1)[:SLOTS])), "kind bigint, n bigint")
+    # There are half a million kinds at most, however many texts.
+    kinds = kinds.groupBy("kind").agg(F.sum("n").alias("n")).toArrow()
+    model.fit(kinds["kind"].to_numpy(), kinds["n"].to_numpy())
     return model
 
 
@@ -321,12 +357,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     symbols = np.zeros(END + 1, np.int64)
     for r in counted.where("kind = 1").collect():
         symbols[r.key] = r.n
-    # Only texts that fit the weights are kept from the counts: a small share, and WEIGHT_TEXTS at most.
-    chosen = (training.where(F.pmod(F.xxhash64("doc_id"), F.lit(WEIGHT_SHARE)) == 0).select("doc_id").where("doc_id is not null")
-              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(WEIGHT_TEXTS).collect())
-    fitting = F.coalesce(F.col("doc_id").isin([r.doc_id for r in chosen]), F.lit(False))
-    model = train(training.where(~fitting).select("text"), training.where(fitting).orderBy(F.xxhash64("doc_id")).limit(WEIGHT_TEXTS).select("text"),
-                  ByteCode(symbols))
+    model = train(training.select("text"), ByteCode(symbols))
     common = words.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().sort_by("word")
     sent = {"model": model, "common": common["word"].to_numpy(), "counts": common["n"].to_numpy()}
     score = column_function(_scores, "struct<n_tokens: bigint, n_known: bigint, logs: double, rare: array<bigint>, score: double>",

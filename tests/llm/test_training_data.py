@@ -204,19 +204,23 @@ def test_language_model(spark, odd, none):
 
 
 def test_language_model_counts_all_but_the_fitting_texts(spark, monkeypatch):
-    seen = {}
+    seen, train, fit = {}, context_mixing.train, context_mixing.MixingModel.fit
 
-    def train(counted, fitting, code):
-        seen.update(counted=counted.count(), fitting=fitting.count())
-        raise InterruptedError
+    def counting_train(texts, code):
+        seen.update(counted=texts.count(), decisions=int(code.lengths[[*b"some words", context_mixing.END]].sum()))
+        return train(texts, code)
 
-    monkeypatch.setattr(context_mixing, "train", train)
-    monkeypatch.setattr(context_mixing, "WEIGHT_SHARE", 5)
-    monkeypatch.setattr(context_mixing, "WEIGHT_TEXTS", 3)
+    def counting_fit(model, kinds, n):
+        seen.update(fitted=int(n.sum()))
+        fit(model, kinds, n)
+
+    monkeypatch.setattr(context_mixing, "train", counting_train)
+    monkeypatch.setattr(context_mixing.MixingModel, "fit", counting_fit)
     docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
-    with pytest.raises(InterruptedError):
-        context_mixing.text_scores(docs)
-    assert seen == {"counted": docs.where(~context_mixing.held_out(F.col("doc_id"))).count() - 3, "fitting": 3}
+    context_mixing.text_scores(docs)
+    # Every training text is counted, and every one of its decisions fits the weights.
+    training = docs.where(~context_mixing.held_out(F.col("doc_id"))).count()
+    assert seen["counted"] == training and seen["fitted"] == training * seen["decisions"]
 
 
 def test_pivot_search(spark):
