@@ -25,6 +25,8 @@ from heldout.functions.stopwords import DEFAULT_STOPWORDS
 
 KEY = ["w1", "w2", "w3"]
 LINE_ID = ["shard", "line_key"]
+#: Bytes of text whose trigrams one task counts in memory.
+_TASK_TEXT = 8 << 20
 
 
 def with_line_fields(lines: DataFrame) -> DataFrame:
@@ -219,9 +221,13 @@ def ngram_records_from_text(docs: DataFrame, id_col: str = "doc_id",
                             text_col: str = "text", min_partitions: int | None = None) -> DataFrame:
     """Count records of prose: one row per document and distinct trigram.
 
-    Columns: the id, ngram (``w1 w2 w3``) and occurrences in that document.
+    Columns: the id, ngram (``w1 w2 w3``) and occurrences in that document. The
+    texts are shuffled by id before they are cut into trigrams, which take many
+    times their space; each task then counts its own few megabytes of text.
     """
-    occ = document_occurrences(docs, id_col, text_col, min_partitions)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    docs = docs.select(id_col, text_col).repartition(max(min_partitions or 1, size // _TASK_TEXT + 1), id_col)
+    occ = document_occurrences(docs, id_col, text_col)
     return (occ.groupBy(id_col, C.trigram_text("w1", "w2", "w3").alias("ngram"))
                .agg(F.count(F.lit(1)).alias("occurrences")))
 

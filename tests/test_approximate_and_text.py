@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from heldout.operators import records as R
 from heldout.plans import estimation as J
 from heldout.plans import from_counts, from_lines, sql
 from heldout.sources.tables import read_table
@@ -106,3 +107,11 @@ def test_context_entropy_against_direct_computation(spark):
         else:
             h = -sum(p / total * math.log2(p / total) for p in ps if p > 0)
             assert math.isclose(row["entropy_bits"], h, abs_tol=1e-9)
+
+
+def test_text_records_shuffle_texts_not_trigrams(spark):
+    docs = spark.createDataFrame([(1, "a b c a b c"), (1, "a b c"), (2, "a b c"), (3, None)], "doc_id bigint, text string")
+    found = R.ngram_records_from_text(docs)
+    assert {tuple(r) for r in found.collect()} == {(1, "a b c", 3), (1, "b c a", 1), (1, "c a b", 1), (2, "a b c", 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("hashpartitioning(") == 1
