@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def test_context_entropy_against_direct_computation(spark):
 
 def test_text_records_shuffle_texts_not_trigrams(spark):
     docs = spark.createDataFrame([(1, "a b c a b c"), (1, "a b c"), (2, "a b c"), (3, None)], "doc_id bigint, text string")
-    found = R.ngram_records_from_text(docs)
+    found = R.ngram_records_from_text(docs, min_partitions=4)
     assert {tuple(r) for r in found.collect()} == {(1, "a b c", 3), (1, "b c a", 1), (1, "c a b", 1), (2, "a b c", 1)}
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("hashpartitioning(") == 1
+    assert re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?", "", plan)) == ["doc_id, 4"]
