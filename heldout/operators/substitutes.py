@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.plans.workspace import materialize, scratch_folder
 
-#: A set's first guesses come from so many of its rarest followers with enough other sets.
-_GUESSED = 3
-_ROUNDING = 1e-9
-
-
-def _needed(threshold: Column, size: Column) -> Column:
-    """How many of its followers a set of this size shares at least with one this similar."""
-    return F.greatest(F.ceil(threshold * size - _ROUNDING), F.lit(1))
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Shared followers and similarity of each pair (a, b) of set numbers."""
-    a, b = (sets.select(F.col("set").alias(x), F.col("followers").alias(f"{x}_followers")) for x in "ab")
-    shared = F.size(F.array_intersect("a_followers", "b_followers")).cast("bigint")
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("a_followers") + F.size("b_followers")).alias("both"))
-            .select("a", "b", "shared", (F.col("shared") / (F.col("both") - F.col("shared"))).alias("similarity")))
+#: At most about so many followers, over all their sets, stand in one block.
+BLOCK = 4_000_000
+
+
+def _most_similar(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each set of one block the ``k`` most similar sets of another; ties go to more shared followers, then to the smaller ``place``."""
+    def compare(asked: pa.Table, filed: pa.Table) -> pa.Table:
+        names, places = filed["set"].to_numpy(), filed["place"].to_numpy()
+        sizes = pc.list_value_length(filed["followers"]).to_numpy()
+        followers = pc.list_flatten(filed["followers"]).to_numpy()
+        order = np.argsort(followers, kind="stable")
+        # The sets of each follower lie side by side, in the order of ``known``.
+        holders = np.repeat(np.arange(len(filed)), sizes)[order]
+        known, starts = np.unique(followers[order], return_index=True)
+        ends = np.append(starts[1:], len(holders))
+        found = []
+        for name, own in zip(asked["set"].to_numpy(), asked["followers"], strict=True):
+            own = own.values.to_numpy()
+            at = np.searchsorted(known, own)
+            at = at[known[np.minimum(at, len(known) - 1)] == own] if len(known) else at[:0]
+            if not len(at):
+                continue
+            shared = np.bincount(np.concatenate([holders[a:b] for a, b in zip(starts[at], ends[at], strict=True)]), minlength=len(filed))
+            near = np.flatnonzero(shared)
+            similarity = shared[near] / (len(own) + sizes[near] - shared[near])
+            if len(near) > k:
+                good = similarity >= np.partition(similarity, -k)[-k]
+                near, similarity = near[good], similarity[good]
+            best = np.lexsort((places[near], -shared[near], -similarity))[:k]
+            found.append((np.full(len(best), name), names[near[best]], shared[near[best]], similarity[best]))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, t) for t in ("i8", "i8", "i8", "f8")]
+        return pa.table(columns, ["a", "b", "shared", "similarity"])
+    return compare
 
 
 def words_used_alike(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -31,19 +53,18 @@ def words_used_alike(counts: DataFrame, k: int = 5) -> DataFrame:
     ``counts`` holds distinct trigrams (w1, w2, w3); w2 follows w1, and w3 follows
     w2. Ties go to more shared followers, then to the smaller word. Words with
     equal sets are one row of the search, so crowds of words with a single common
-    follower cost nothing. Then:
+    follower cost nothing.
 
-    1. Each set is compared with a few others that share a rare follower. The
-       k-th best of these is a similarity its real neighbours reach at least.
-    2. With followers in one order, rarest first, two sets that similar share one
-       of the first few of both, and their sizes are not far apart. Only such sets
-       meet, so that a set with good neighbours is never looked up by its common
-       followers. Whoever meets is compared in full.
+    The sets are dealt into blocks, and every block meets every other. A task adds
+    up the lists of sets that hold each follower, so a pair of sets is never a row:
+    only the best few of each set leave the task. What is shuffled is the sets,
+    once for each block that they meet.
 
     No follower is left out and no list is cut, so the result is exact. Followers
     are compared by a 64-bit hash. Columns: word, rank, alike, shared, similarity.
     """
-    folder = scratch_folder(counts.sparkSession, "alike")
+    spark = counts.sparkSession
+    folder = scratch_folder(spark, "alike")
     after = F.explode(F.array(F.struct(F.col("w1").alias("word"), F.col("w2").alias("next")), F.struct(F.col("w2").alias("word"), F.col("w3").alias("next"))))
     pairs = materialize(counts.select(after.alias("p")).select("p.word", F.xxhash64("p.next").alias("next")).distinct(), f"{folder}/pairs")
 
@@ -53,37 +74,27 @@ def words_used_alike(counts: DataFrame, k: int = 5) -> DataFrame:
                         f"{folder}/words")
     # A word's neighbours in its own set are the smallest others, so k + 1 of a set are enough.
     in_set = Window.partitionBy("set").orderBy("word")
-    members = materialize(words.withColumn("place", F.row_number().over(in_set)).where(F.col("place") <= k + 1), f"{folder}/members")
-    kept = pairs.join(members.where("place = 1"), "word").select("set", "next")
-    spread = kept.groupBy("next").agg(F.count("*").alias("sets"))
-    # A set has at most one entry for each word of the language.
-    followers = F.sort_array(F.collect_list(F.struct("sets", "next")))
-    sets = materialize(kept.join(spread, "next").groupBy("set").agg(followers.alias("f")).select(
-        "set", F.col("f.next").alias("followers"), F.size("f").alias("size"),
-        F.slice(F.filter("f", lambda x: x["sets"] > k), 1, _GUESSED)["next"].alias("guessed")), f"{folder}/sets")
-
-    # 1. Each set meets the k next ones in size at its guessed followers; the hash splits a follower of very many sets.
-    by_size = Window.partitionBy("next", "part").orderBy("size", "set")
-    near = F.array(*(F.lead("set", i).over(by_size) for i in range(1, k + 1)), *(F.lag("set", i).over(by_size) for i in range(1, k + 1)))
-    part = F.pmod(F.xxhash64("set"), F.ceil(F.col("sets") / 100_000))
-    guesses = (sets.select("set", "size", F.explode("guessed").alias("next")).join(spread, "next").withColumn("part", part)
-               .select(F.col("set").alias("a"), near.alias("near")).select("a", F.explode(F.array_compact("near")).alias("b")).distinct())
-    best = Window.partitionBy("a").orderBy(F.desc("similarity"))
-    reached = (_compared(guesses, sets).withColumn("n", F.row_number().over(best)).where(F.col("n") == k)
-               .select(F.col("a").alias("set"), F.col("similarity").alias("least")))
-
-    # 2. Sets of more than k words have all their neighbours already.
-    full = members.where(F.col("place") == k + 1).select("set")
-    asked = sets.join(full, "set", "left_anti").join(reached, "set", "left").select(
-        F.col("set").alias("a"), F.col("size").alias("a_size"), F.coalesce("least", F.lit(0.0)).alias("least"), "followers")
-    first = F.slice("followers", F.lit(1), (F.col("a_size") - _needed(F.col("least"), F.col("a_size")) + 1).cast("int"))
-    asked = asked.select("a", "a_size", "least", F.explode(first).alias("next"))
-    filed = sets.select(F.col("set").alias("b"), F.col("size").alias("b_size"), F.posexplode("followers").alias("place", "next"))
-    met = asked.join(filed, "next").where(
-        (F.col("a") != F.col("b")) & (F.col("b_size") >= _needed(F.col("least"), F.col("a_size")))
-        & (F.col("place") <= F.col("b_size") - _needed(F.col("least"), F.col("b_size")))).select("a", "b").distinct()
-    own = sets.select(F.col("set").alias("a"), F.col("set").alias("b"), F.col("size").cast("bigint").alias("shared"), F.lit(1.0).alias("similarity"))
-    alike = _compared(met, sets).union(own).join(members.select(F.col("set").alias("b"), F.col("word").alias("alike")), "b")
+    members = materialize(words.withColumn("n", F.row_number().over(in_set)).where(F.col("n") <= k + 1), f"{folder}/members")
+    # Sets are placed in the order of their smallest words, which settles ties between them.
+    placed = materialize(members.where("n = 1").select("word", "set").orderBy("word").withColumn("place", F.monotonically_increasing_id()), f"{folder}/placed")
+    sets = materialize(pairs.join(placed, "word").groupBy("set", "place").agg(F.collect_list("next").alias("followers")), f"{folder}/sets")
+
+    entries = pairs.count()
+    filed_blocks = entries // BLOCK + 1
+    asked_blocks = max(filed_blocks, min(4 * spark.sparkContext.defaultParallelism, entries // 1_000 + 1))
+
+    def block(n: int):
+        return F.pmod(F.xxhash64("set"), F.lit(n)).cast("int")
+
+    def each(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    tasks = 2 * asked_blocks * filed_blocks
+    asked = sets.select("set", "followers", block(asked_blocks).alias("i"), each(filed_blocks).alias("j")).repartition(tasks, "i", "j")
+    filed = sets.select("set", "place", "followers", each(asked_blocks).alias("i"), block(filed_blocks).alias("j")).repartition(tasks, "i", "j")
+    # A set is its own nearest, so its k best others are among k + 1.
+    near = asked.groupBy("i", "j").cogroup(filed.groupBy("i", "j")).applyInArrow(_most_similar(k + 1), "a long, b long, shared long, similarity double")
+    alike = materialize(near, f"{folder}/near").join(members.select(F.col("set").alias("b"), F.col("word").alias("alike")), "b")
     order = (F.desc("similarity"), F.desc("shared"), "alike")
     nearest = materialize(alike.withColumn("n", F.row_number().over(Window.partitionBy("a").orderBy(*order))).where(F.col("n") <= k + 1)
                           .select(F.col("a").alias("set"), "alike", "shared", "similarity"), f"{folder}/nearest")

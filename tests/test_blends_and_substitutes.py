@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from heldout.operators import interpolation, substitutes
+from heldout.plans.workspace import materialize
 
 COUNTS = "w1 string, w2 string, w3 string, r0 long, r1 long"
 
@@ -96,3 +97,16 @@ def test_words_used_alike_equal_all_pairs(spark, k):
     got = {tuple(r) for r in substitutes.words_used_alike(spark.createDataFrame(rows, COUNTS), k).collect()}
     rounded = [{(a, i, b, n, round(s, 12)) for a, i, b, n, s in x} for x in (got, plain_alike(rows, k))]
     assert rounded[0] == rounded[1]
+
+
+def test_words_used_alike_meet_across_blocks_without_a_row_for_each_pair(spark, monkeypatch):
+    """Sets in many small blocks find the same neighbours, and only the best few of each leave a block."""
+    monkeypatch.setattr(substitutes, "BLOCK", 200)
+    folders = []
+    monkeypatch.setattr(substitutes, "materialize", lambda df, path: folders.append(path) or materialize(df, path))
+    draw = random.Random(3)
+    rows = [(*r, 1, 0) for r in sorted({(f"a{i:03}", "said" if n == 0 else f"b{draw.randrange(300):03}", "so") for i in range(150) for n in range(6)})]
+    got = {(a, i, b, n, round(s, 12)) for a, i, b, n, s in substitutes.words_used_alike(spark.createDataFrame(rows, COUNTS), 2).collect()}
+    assert got == {(a, i, b, n, round(s, 12)) for a, i, b, n, s in plain_alike(rows, 2)}
+    sets, near = (spark.read.parquet(next(f for f in folders if f.endswith(name))).count() for name in ("/sets", "/near"))
+    assert near <= sets * 3 * (len(rows) * 2 // 200 + 1) < sets * sets / 2
