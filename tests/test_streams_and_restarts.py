@@ -115,6 +115,19 @@ def test_incremental_merge_rerun_after_stop(spark, lines):
     assert _sorted(store.counts()) == _sorted(_batch_counts(sharded))
 
 
+def test_small_delivery_leaves_a_large_table_as_it_is(spark, lines):
+    """Only the change of a small delivery is written, also when it replaces a shard; the counts stay right."""
+    large = lines.withColumn("shard", F.lit("large"))
+    small = lines.where(F.col("line_key") < 300).withColumn("shard", F.lit("small"))
+    fewer = small.where(F.col("line_key") < 100)
+    store = merge_deliveries(spark, [large, small, fewer])
+    rows = [spark.read.parquet(f"{store.folder}/counts/v={v}").count() for v in (1, 2, 3)]
+    assert 0 < rows[1] < rows[0] / 2 and rows[2] < rows[0] / 2
+    assert _sorted(store.counts()) == _sorted(_batch_counts(large.unionByName(fewer)))
+    store.merge(large.limit(0).unionByName(large.where(F.col("line_key") < 50)))
+    assert _sorted(store.counts()) == _sorted(_batch_counts(large.where(F.col("line_key") < 50).unionByName(fewer)))
+
+
 def test_staged_run_resumes_after_stop(spark, lines):
     with pytest.raises(staged.StoppedAfter):
         staged.run_staged(spark, lines, stop_after="attach_t01")
