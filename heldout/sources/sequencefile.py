@@ -22,6 +22,13 @@ _FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 _WRITABLE = "org.apache.hadoop.io.Writable"
 
 
+def _line(record: tuple[object, object]) -> tuple[int, str]:
+    key = int(record[0])
+    if not -(2**63) <= key < 2**63:
+        raise ValueError(f"record key {key} doesn't fit 64 bits")
+    return key, str(record[1])
+
+
 def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the SequenceFiles at ``path`` (a file, folder or glob), as shard, line_key, value.
 
@@ -31,7 +38,8 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """
     records = spark.sparkContext.newAPIHadoopFile(
         path, _FORMAT, _WRITABLE, _WRITABLE, conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
-    lines = spark.createDataFrame(records.map(lambda kv: (int(kv[0]), str(kv[1]))), "line_key bigint, value string")
+    # The types are certain here, so Spark needn't verify them again for every record.
+    lines = spark.createDataFrame(records.map(_line), "line_key bigint, value string", verifySchema=False)
     return lines.select(F.input_file_name().alias("shard"), "line_key", "value")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from heldout.operators import estimate as E
@@ -22,6 +23,16 @@ def test_sequencefile_lines_read_back(spark):
     assert sorted(back.collect()) == sorted(lines.select("shard", "line_key", "value").collect())
 
 
+def test_sequencefile_records_get_the_declared_types(spark):
+    """Keys written as text become numbers; one that doesn't fit 64 bits stops the read instead of turning into another."""
+    folder = tempfile.mkdtemp(prefix="seq-keys-")
+    for name, key in (("good", "-9223372036854775808"), ("bad", "9223372036854775808")):
+        spark.sparkContext.parallelize([(key, 7)], 1).saveAsSequenceFile(f"{folder}/{name}")
+    assert [tuple(r)[1:] for r in sequencefile.read_ngram_sequencefile(spark, f"{folder}/good").collect()] == [(-2**63, "7")]
+    with pytest.raises(Exception, match="64 bits"):
+        sequencefile.read_ngram_sequencefile(spark, f"{folder}/bad").collect()
+
+
 def test_stage_text_round_trip_and_bad_lines(spark):
     counts = E.fold_counts(E.assign_fold(R.line_records(R.kept_lines(
         read_table(spark, data_dir("odd"), "ngram_lines")))))
