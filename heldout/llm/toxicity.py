@@ -6,17 +6,16 @@ they tell the two labels apart, and none is left out, so that rare words count
 too. A text's nearest examples by cosine vote on its label, each with its
 similarity; faint ones count less than in proportion.
 
-The search is exact. The lists of an inverted index are cut into blocks of
-examples, and each word's largest weight in a block bounds what it can add there.
-The words are read in falling order of these bounds, until the words left cannot
-lift any but a few examples, in the blocks still open, to the k-th best cosine
-found; those few are then scored in full.
+The search is exact. An inverted index adds up, for every example, what the words
+of a text contribute to its cosine; the commonest words are held as full rows and
+multiplied for many texts at once. The few examples that rounding leaves in
+question for the k best are then scored again in full precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +33,13 @@ LEAST_TELLING = 0.1
 NEIGHBOURS = 25
 #: Votes of the base rate, so that faint resemblance alone decides nothing.
 PRIOR_VOTES = 1.0
-#: So many examples per neighbour are scored in full at the end of a search.
-_LAST = 2
-#: Examples to a block.
-BLOCK = 512
-_STEPS = 60_000
 #: More than 32-bit sums of weights are off by.
 _ROUNDING = 1e-5
-#: The lists of so many words are inverted at once.
-_WORDS = 1 << 14
+#: So many examples are inverted at once.
+_EXAMPLES = 1 << 10
 #: So many texts are looked up together.
 _TEXTS = 64
-#: A list that holds more than one example in so many is also kept as a full row.
+#: A list that holds more than one example in so many is kept as a full row instead.
 _SPARSE = 12
 
 
@@ -54,9 +48,8 @@ class ExampleIndex:
 
     The vectors lie end to end: ``term`` holds the words of each example,
     ascending, ``counts`` how often it has them, and ``ends`` where it begins. The
-    examples are sorted by their heaviest word and cut into blocks, and each word
-    keeps its largest weight in every block. The driver only holds these arrays;
-    the index is made from them where it is first searched.
+    driver only holds these arrays; the index is made from them where it is first
+    searched.
     """
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, ends: np.ndarray, term: np.ndarray, counts: np.ndarray, words: np.ndarray, idf: np.ndarray):
@@ -66,49 +59,36 @@ class ExampleIndex:
         self.ready = False
 
     def _prepare(self) -> None:
-        """Weigh, sort and invert the vectors."""
+        """Weigh and invert the vectors, some examples at a time to save memory."""
         n = len(self.ids)
-        sizes = np.diff(self.ends)
-        own = np.repeat(np.arange(n, dtype=np.int32), sizes)
-        weight = ((1 + np.log(self.counts, dtype=np.float32)) * self.idf[self.term]).astype(np.float32)
-        norms = np.sqrt(np.bincount(own, weight * weight, n)).astype(np.float32)
-        heaviest = np.zeros(n, np.int64)
-        full = np.flatnonzero(sizes)
-        if len(full):
-            hit = np.flatnonzero(weight == np.repeat(np.maximum.reduceat(weight, self.ends[full]), sizes[full]))
-            heaviest[own[hit]] = self.term[hit]
-        order = np.lexsort((self.ids, heaviest))
-        weight /= norms[own]
-        at = _ranges(self.ends[order], sizes[order]).astype(np.int32)
-        self.ids, self.toxic = self.ids[order], self.toxic[order]
-        self.term, self.unit_weight, self.counts = self.term[at], weight[at], None
-        del weight, at
-        self.ends = np.concatenate([[0], np.cumsum(sizes[order])])
-        own = np.repeat(np.arange(n, dtype=np.int32), sizes[order])
-        by = np.argsort(self.term, kind="stable").astype(np.int32)
-        self.at, self.weight = own[by], self.unit_weight[by]
-        del own, by
         lists = np.bincount(self.term, minlength=len(self.words))
-        self.begins = np.concatenate([[0], np.cumsum(lists)])
-        self.blocks, self.block_starts = -(-n // BLOCK), np.arange(0, n, BLOCK)
-        # The largest weight of each word in each block, in steps rounded up.
-        most = np.zeros(len(self.words) * self.blocks, np.uint16)
-        for low in range(0, len(self.words), _WORDS):
-            high = min(low + _WORDS, len(self.words))
-            some = slice(self.begins[low], self.begins[high])
-            cell = np.repeat(np.arange(low, high) * self.blocks, lists[low:high]) + self.at[some] // BLOCK
-            first = np.flatnonzero(np.diff(cell, prepend=-1))
-            if len(first):
-                most[cell[first]] = np.ceil(np.minimum(np.maximum.reduceat(self.weight[some], first), 1) * _STEPS)
-        self.most = most.reshape(len(self.words), self.blocks)
-        # Words of very many examples are also kept as full rows, which are quicker to add.
-        common = np.flatnonzero(np.diff(self.begins) * _SPARSE > n)
-        self.row = np.full(len(self.words), -1)
+        common = np.flatnonzero(lists * _SPARSE > n)
+        self.row = np.full(len(self.words), -1, np.int32)
         self.row[common] = np.arange(len(common))
         self.rows = np.zeros((len(common), n), np.float32)
-        for i, t in enumerate(common):
-            a, b = self.begins[t], self.begins[t + 1]
-            self.rows[i, self.at[a:b]] = self.weight[a:b]
+        lists[common] = 0
+        self.begins = np.concatenate([[0], np.cumsum(lists)])
+        self.at = np.empty(self.begins[-1], np.min_scalar_type(n))
+        self.weight = np.empty(self.begins[-1], np.float32)
+        self.unit_weight = np.empty(len(self.term), np.float32)
+        free = self.begins[:-1].copy()
+        for low in range(0, n, _EXAMPLES):
+            ends = self.ends[low : low + _EXAMPLES + 1]
+            some = slice(ends[0], ends[-1])
+            term, own = self.term[some], np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            weight = (1 + np.log(self.counts[some], dtype=np.float32)) * self.idf[term]
+            weight /= np.sqrt(np.bincount(own, weight * weight, len(ends) - 1)).astype(np.float32)[own]
+            self.unit_weight[some] = weight
+            own += low
+            full = self.row[term] >= 0
+            self.rows[self.row[term[full]], own[full]] = weight[full]
+            by = np.flatnonzero(~full)
+            by = by[np.argsort(term[by], kind="stable")]
+            words, sizes = np.unique(term[by], return_counts=True)
+            to = _ranges(free[words], sizes)
+            self.at[to], self.weight[to] = own[by], weight[by]
+            free[words] += sizes
+        self.counts = None
         self.sought = np.zeros(len(self.words))
         self.ready = True
 
@@ -150,26 +130,10 @@ class ExampleIndex:
         n = len(self.ids)
         if n <= k:
             return np.arange(n)
-        rare = self.row[terms] < 0
-        terms, weight = terms[rare], weight[rare].astype(np.float32)
-        bounds = self.most[terms] * (weight / np.float32(_STEPS))[:, None]
-        order = np.argsort(-bounds.max(1, initial=0), kind="stable")
-        # What the words not yet read can add to a cosine, block by block.
-        left = np.cumsum(bounds[order[::-1]], 0)[::-1]
-        terms, weight = terms[order], weight[order]
-        sizes = self.begins[terms + 1] - self.begins[terms]
-        # Looking for the k-th best costs about as much as reading lists of so many examples.
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // (n // 2 + 1), prepend=-1)).tolist()
-        for step, end in pairwise([*cuts, len(terms)]):
-            least = np.partition(scores, -k)[-k] - _ROUNDING
-            open_blocks = np.flatnonzero(np.maximum.reduceat(scores, self.block_starts) + left[step] >= least)
-            inside = (open_blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            inside = inside[: np.searchsorted(inside, n)]
-            found = inside[scores[inside] + left[step][inside // BLOCK] >= least]
-            if len(found) <= _LAST * k:
-                return found
-            at = _ranges(self.begins[terms[step:end]], sizes[step:end])
-            scores = scores + np.bincount(self.at[at], self.weight[at] * np.repeat(weight[step:end], sizes[step:end]), n)
+        begins = self.begins[terms]
+        sizes = self.begins[terms + 1] - begins
+        at = _ranges(begins, sizes)
+        scores = scores + np.bincount(self.at[at], self.weight[at] * np.repeat(weight.astype(np.float32), sizes), n).astype(np.float32)
         return np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] - _ROUNDING, _ROUNDING / 10))
 
     def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int], list[float]]]:

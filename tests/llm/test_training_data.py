@@ -176,6 +176,16 @@ def test_nearest_examples_are_exact():
         assert np.allclose(cosines, np.sort(dense @ dense[i])[::-1][:10])
 
 
+def test_example_index_grows_with_its_lists():
+    n, own = 10_000, 20
+    words = n * own
+    index = toxicity.ExampleIndex(np.arange(n), np.arange(n) % 2.0, np.arange(n + 1) * own, np.arange(words), np.ones(words, int),
+                                  np.arange(words, dtype=np.uint64), np.ones(words, np.float32))
+    near, cosines = next(index.nearest([(np.arange(own), np.ones(own))]))
+    assert near.tolist() == [0] and np.allclose(cosines, 1)
+    assert sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) < 60 * words
+
+
 def test_mixing(odd, none, spark):
     docs = spark.createDataFrame([(i, "big" if i < 4000 else "small", "a b c") for i in range(5000)], "doc_id bigint, source string, text string")
     mix = mixing.mixed_documents(docs, max_repeats=2.0)
