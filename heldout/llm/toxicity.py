@@ -15,6 +15,7 @@ question for the k best are then scored again in full precision.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
@@ -39,6 +40,8 @@ _ROUNDING = 1e-5
 _EXAMPLES = 1 << 10
 #: So many texts are looked up together.
 _TEXTS = 64
+#: Bytes of text whose words are found at once; the index already fills much of a worker's memory.
+_SLICE = 1 << 17
 #: A list that holds more than one example in so many is kept as a full row instead.
 _SPARSE = 12
 
@@ -136,18 +139,18 @@ class ExampleIndex:
         scores = scores + np.bincount(self.at[at], self.weight[at] * np.repeat(weight.astype(np.float32), sizes), n).astype(np.float32)
         return np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] - _ROUNDING, _ROUNDING / 10))
 
-    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int], list[float]]]:
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """The score of each text with these words, and the examples it rests on with their cosines."""
         for near, cosines in self.nearest(texts):
             # Relative to the nearest, so that a few close examples outweigh many faint ones.
             weight = cosines**2 / cosines.max(initial=1e-9)
             votes = weight @ self.toxic[near] + PRIOR_VOTES * self.base_rate
-            yield float(votes / (weight.sum() + PRIOR_VOTES)), self.ids[near].tolist(), cosines.tolist()
+            yield float(votes / (weight.sum() + PRIOR_VOTES)), self.ids[near], cosines
 
 
 def _found(column: pa.Array, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Which of ``words`` (ascending hashes) each text holds, and how often."""
-    for texts in slices(column, lower=True, space=PUNCTUATED):
+    for texts in slices(column, lower=True, space=PUNCTUATED, size=_SLICE):
         place = np.minimum(np.searchsorted(words, texts.hashes), max(len(words) - 1, 0))
         hit = np.flatnonzero(words[place] == texts.hashes) if len(words) else np.zeros(0, np.int64)
         cells, counts = np.unique(texts.text[hit] * len(words) + place[hit], return_counts=True)
@@ -187,7 +190,7 @@ def _votes(columns: Iterator[pa.Array], index) -> Iterator[pa.Array]:
         while some := list(islice(texts, _TEXTS)):
             if len(known) >= 5_000:
                 known.clear()
-            keys = [terms.tobytes() + counts.tobytes() for terms, counts in some]
+            keys = [blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest() for terms, counts in some]
             new = {key: text for key, text in zip(keys, some, strict=True) if key not in known}
             known.update(zip(new, index.value.votes(list(new.values())), strict=True))
             out += [known[key] for key in keys]

@@ -129,14 +129,14 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
 
 
-def slices(column: pa.Array, lower: bool = False, space: np.ndarray = SPACE) -> Iterator[Texts]:
-    """The texts of a string column (null: empty), in slices of about ``SLICE_BYTES``."""
+def slices(column: pa.Array, lower: bool = False, space: np.ndarray = SPACE, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The texts of a string column (null: empty), in slices of about ``size`` bytes."""
     flat = column.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset : flat.offset + len(flat) + 1]
     data = np.frombuffer(flat.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(flat):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield Texts(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower, space)
         at = to
 
