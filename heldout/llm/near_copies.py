@@ -187,8 +187,9 @@ def _links(members: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     # Shuffled, not broadcast, so that few pairs of blocks spread over the tasks too.
     one, other = (blocks.select(F.col("block").alias(x), F.col("texts").alias(f"{x}_texts")).hint("merge") for x in ("one", "other"))
     compared = F.arrow_udf(_compared, "array<struct<id: bigint, part: bigint, n: bigint>>")
+    # From a plain explode Spark infers a filter on the lists, and would compare all blocks a second time for it.
     links = scratch.keep(pairs.join(one, "one").join(other, "other").select(compared("one_texts", "other_texts").alias("found"))
-                         .select(F.explode("found").alias("f")).select("f.*"), "links")
+                         .select(F.explode_outer("found").alias("f")).where("f is not null").select("f.*"), "links")
     scratch.drop(places, met, placed, pairs, blocks)
     return links
 

@@ -130,6 +130,20 @@ def test_pairs_among_texts_with_a_long_template(spark):
     assert sum(x.class_id == x.doc_id // 2 * 2 and x.n_links == 1 for x in got) >= 0.995 * len(pages)
 
 
+def test_blocks_are_compared_once(spark, monkeypatch):
+    plans, keep = {}, near_copies.Scratch.keep
+
+    def noted(self, df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(self, df, label)
+
+    monkeypatch.setattr(near_copies.Scratch, "keep", noted)
+    words = [f"word{i}" for i in range(60)]
+    texts = [(1, " ".join(words)), (2, " ".join([*words, "more"]))]
+    got = near_copies.near_copy_classes(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.class_id for r in got} == {1} and plans["links"].count("ArrowEvalPython") == 1
+
+
 def test_connected_groups(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     pairs = [*chain, (60, 50), (50, 55), (70, 70), (81, 80), (80, 81), (82, 81)]
