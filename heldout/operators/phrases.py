@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heldout.functions import columns as C
 from heldout.operators import ranking as RK
 from heldout.plans.workspace import broadcast_if_small, materialize, scratch_folder
 
 CONTEXT = RK.CONTEXT
-_PER_BIN = 1_000
+#: A drawn word is found by way of its first so many characters; the first word of a phrase, among all words, in more steps.
+_BEGINNINGS, _FIRST_BEGINNINGS = (2,), (2, 4)
 
 
 def complete_phrases(model: DataFrame, words: int = 10) -> DataFrame:
@@ -72,59 +72,59 @@ def random_phrases(model: DataFrame, phrases: int = 10_000, words: int = 10, see
 
     The first draw takes a whole trigram, each later one a next word of the
     phrase's last two words, until it has ``words`` words or nothing continues
-    it. The rows lie end to end on a line in the order w1, w2, w3, each as long
-    as its probability. A context is a stretch of that line, so every draw is a
-    point whose row is looked up. Rows are filed under equal bins of the line,
-    about a thousand to a bin, so that a lookup is an ordinary join on the bin
-    and a context of any size spreads over many. The same seed gives the same
-    phrases. Columns: phrase_id, phrase, words.
+    it. The rows of a draw lie end to end on a line in the order w1, w2, w3, each
+    as long as its probability, and the row under a random point is taken. It is
+    found in steps: first the beginning of a word, then the word, each among the
+    sums of what the step before left. So every step reads the model, which
+    should be a stored table, but sorts and shuffles only sums, and a context of
+    any size spreads over many tasks. The same seed gives the same phrases.
+    Columns: phrase_id, phrase, words.
     """
     spark = model.sparkSession
     folder = scratch_folder(spark, "draws")
     rows = model.where((F.col("probability") > 0) & (F.col("probability") < float("inf"))).select(*CONTEXT, "w3", "probability")
-    placed = materialize(rows.orderBy(*CONTEXT, "w3").withColumn("task", F.spark_partition_id())
-                         .withColumn("place", F.monotonically_increasing_id()), f"{folder}/rows")
-    sums = placed.groupBy("task").agg(F.sum("probability").alias("sum"), F.count("*").alias("n"))
-    earlier = F.sum("sum").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    tasks = materialize(sums.select("task", "sum", "n", F.coalesce(earlier, F.lit(0.0)).alias("start")), f"{folder}/tasks")
-    whole = tasks.agg(F.sum("sum").alias("total"), F.sum("n").alias("n")).first()
-    if not whole["total"]:
-        return spark.createDataFrame([], "phrase_id bigint, phrase string, words int")
-    width = whole["total"] / (whole["n"] // _PER_BIN + 1)
-
-    def bin_of(point: str | Column) -> Column:
-        return F.floor(C.col(point) / width)
-
-    within = Window.partitionBy("task").orderBy("place")
-    # One row per task of the sort, so broadcasting them is bounded by the number of tasks.
-    line = (placed.withColumn("running", F.sum("probability").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-                  .join(F.broadcast(tasks.select("task", "start")), "task")
-                  .select(*CONTEXT, "w3", "probability", (F.col("start") + F.col("running")).alias("to"),
-                          (F.col("start") + F.coalesce(F.lag("running").over(within), F.lit(0.0))).alias("from")))
-    line = materialize(line, f"{folder}/line")
-    filed = materialize(line.withColumn("bin", F.explode(F.sequence(bin_of("from"), bin_of("to")))), f"{folder}/bins")
-    contexts = materialize(line.groupBy(*CONTEXT).agg(F.min("from").alias("first"), F.max("to").alias("last"), F.sum("probability").alias("total")),
-                           f"{folder}/contexts")
-
-    def draw(asked: DataFrame, number: int) -> DataFrame:
-        """The row under each phrase's point between ``first`` and ``last``."""
-        point = F.col("first") + _uniform("phrase_id", number, seed) * F.col("total")
-        # Rounding must not carry a point past the end of its context.
-        point = F.least(point, F.col("last") * (1 - 2**-52))
-        points = asked.select("phrase_id", "text", point.alias("point")).withColumn("bin", bin_of("point"))
-        return filed.join(broadcast_if_small(points), "bin").where("`from` <= point and point < `to`")
-
-    ids = spark.range(phrases).select(F.col("id").alias("phrase_id"), F.array().cast("array<string>").alias("text"), F.lit(0.0).alias("first"),
-                                      F.lit(whole["total"]).alias("last"), F.lit(whole["total"]).alias("total"))
-    grown = materialize(draw(ids, 0).select("phrase_id", F.array(*CONTEXT, "w3").alias("text")), f"{folder}/words-3")
-    steps = [grown]
+    firsts = materialize(rows.groupBy("w1").agg(F.sum("probability").alias("probability")), f"{folder}/first-words")
+
+    def step(asked: DataFrame, rows: DataFrame, within: list[str], part: str, of: Column, name: str) -> DataFrame:
+        """Add ``part``, the value of ``of`` under each point among the rows that share ``within``; points go on from where it begins."""
+        here = rows.withColumn(part, of)
+        if within:
+            here = here.join(broadcast_if_small(asked.select(*within).distinct()), within, "left_semi")
+        sums = here.groupBy(*within, part).agg(F.sum("probability").alias("length"))
+        stretch = Window.partitionBy(*within)
+        line = stretch.orderBy(part)
+        sums = sums.withColumn("to", F.sum("length").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+        # The last part has no end, so that rounding carries no point past it.
+        sums = sums.select(*within, part, F.coalesce(F.lag("to").over(line), F.lit(0.0)).alias("from"),
+                           F.when(F.lead("to").over(line).isNotNull(), F.col("to")).otherwise(float("inf")).alias("to"),
+                           F.sum("length").over(stretch).alias("whole"))
+        points, under = broadcast_if_small(asked), F.coalesce("point", F.col("share") * F.col("whole"))
+        found = sums.join(points, within) if within else sums.crossJoin(points)
+        found = found.where((F.col("from") <= under) & (under < F.col("to"))).withColumn("point", under - F.col("from"))
+        return materialize(found.drop("from", "to", "whole"), f"{folder}/{name}")
+
+    def word(asked: DataFrame, rows: DataFrame, within: list[str], name: str, beginnings: tuple[int, ...], label: str) -> DataFrame:
+        """Add the word ``name`` under each point, by way of its beginnings of so many characters."""
+        known = within
+        for n in beginnings:
+            asked = step(asked, rows, known, f"begin{n}", F.substring(name, 1, n), f"{label}-{n}")
+            rows, known = rows.withColumn(f"begin{n}", F.substring(name, 1, n)), [*within, f"begin{n}"]
+        return step(asked, rows, known, name, F.col(name), label).drop(*(f"begin{n}" for n in beginnings))
+
+    def shares(asked: DataFrame, number: int) -> DataFrame:
+        """How far along its line each phrase's point lies, from 0 to 1; its place is known once the line is."""
+        return asked.withColumn("share", _uniform("phrase_id", number, seed)).withColumn("point", F.lit(None).cast("double"))
+
+    grown = word(shares(spark.range(phrases).withColumnRenamed("id", "phrase_id"), 0), firsts, [], "w1", _FIRST_BEGINNINGS, "w1")
+    grown = word(grown, rows, ["w1"], "w2", _BEGINNINGS, "w2")
+    grown = word(grown, rows, CONTEXT, "w3", _BEGINNINGS, "w3").withColumn("text", F.array(*CONTEXT, "w3"))
+    steps = [grown.select("phrase_id", "text")]
     for n in range(4, words + 1):
-        last = grown.select("phrase_id", "text", F.get("text", F.lit(n - 3)).alias("w1"), F.get("text", F.lit(n - 2)).alias("w2"))
-        asked = materialize(contexts.join(broadcast_if_small(last), CONTEXT).drop(*CONTEXT), f"{folder}/asked-{n}")
-        grown = materialize(draw(asked, n - 3).select("phrase_id", F.concat("text", F.array("w3")).alias("text")), f"{folder}/words-{n}")
-        steps.append(grown)
+        last = grown.select("phrase_id", "text", F.col("w2").alias("w1"), F.col("w3").alias("w2"))
+        grown = word(shares(last, n - 3), rows, CONTEXT, "w3", _BEGINNINGS, f"words-{n}").withColumn("text", F.concat("text", F.array("w3")))
+        steps.append(grown.select("phrase_id", "text"))
     every = steps[0]
-    for step in steps[1:]:
-        every = every.unionByName(step)
+    for step_rows in steps[1:]:
+        every = every.unionByName(step_rows)
     longest = every.groupBy("phrase_id").agg(F.max_by("text", F.size("text")).alias("text"))
-    return longest.select("phrase_id", F.array_join("text", " ").alias("phrase"), F.size("text").alias("words"))
+    return longest.select("phrase_id", F.array_join("text", " ").alias("phrase"), F.size("text").cast("int").alias("words"))

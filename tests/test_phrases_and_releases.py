@@ -97,7 +97,7 @@ def drawn(model: list[tuple], phrase: int, words: int) -> str | None:
 
 
 def test_random_phrases_equal_single_draws(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "_PER_BIN", 2)
+    monkeypatch.setattr(phrases, "_BEGINNINGS", (1,))
     got = {r.phrase_id: r.phrase for r in phrases.random_phrases(spark.createDataFrame(LOOPED, MODEL), 400, 7).collect()}
     assert got == {i: drawn(LOOPED, i, 7) for i in range(400)}
     starts = Counter(" ".join(p.split()[:2]) for p in got.values())
@@ -105,6 +105,20 @@ def test_random_phrases_equal_single_draws(spark, monkeypatch):
     assert phrases.random_phrases(spark.createDataFrame(LOOPED, MODEL).where("probability = 0"), 400).count() == 0
 
 
+def test_random_phrases_store_no_copy_of_the_model(spark, monkeypatch):
+    stored, materialize = [], phrases.materialize
+
+    def noted(df, path):
+        table = materialize(df, path)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(phrases, "materialize", noted)
+    rows = [("aa", "bb", f"w{i:04}", 0.001) for i in range(1000)]
+    assert phrases.random_phrases(spark.createDataFrame(rows, MODEL), 5, 4).count() == 5
+    assert max(stored) == 5
+
+
 def test_a_trigram_that_follows_its_corpus_has_no_change_year(spark):
     rows = [("c", "a", "b", w, y, n) for w, counts in {"same": (1, 2, 1), "late": (0, 0, 4), "early": (4, 8, 0)}.items()
             for y, n in zip((1900, 1950, 2000), counts, strict=True) if n]
