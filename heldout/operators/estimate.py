@@ -35,12 +35,14 @@ def fold_counts(folded: DataFrame, by: list[str] | None = None) -> DataFrame:
 
     One shuffle on the trigram; Spark sums each map task's rows first, so a
     trigram repeated on many lines sends one row per task, not one per line.
+    Words hold no space, so the trigram travels as one text, which takes less room than three.
     """
-    keys = [*(by or []), *KEY]
     occ = F.col("occurrences")
-    return folded.groupBy(*keys).agg(
+    counts = folded.groupBy(*(by or []), C.trigram_text(*KEY).alias("trigram")).agg(
         F.sum(F.when(F.col("fold") == 0, occ).otherwise(F.lit(0))).cast("bigint").alias("r0"),
         F.sum(F.when(F.col("fold") == 1, occ).otherwise(F.lit(0))).cast("bigint").alias("r1"))
+    words = F.split("trigram", " ", -1)
+    return counts.select(*(by or []), *(F.get(words, i).alias(w) for i, w in enumerate(KEY)), "r0", "r1")
 
 
 def corpus_total(counts: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def build_model(spark: SparkSession, counts: DataFrame, folder: str | None = Non
     """
     folder = folder or scratch_folder(spark, "model")
     keys = by or []
-    counts_m = materialize(counts, f"{folder}/split")
+    # Neighbours share words then, so that the table and the sort that follows compress well.
+    counts_m = materialize(counts.sortWithinPartitions(*keys, *R.KEY), f"{folder}/split")
     classes = E.class_probabilities(E.frequency_class_table(counts_m, keys), keys)
     classes_m = materialize(classes, f"{folder}/classes")
     model = E.estimate(counts_m, broadcast_if_small(classes_m), keys)
@@ -170,13 +171,16 @@ def run_counts_job(spark: SparkSession, counts_rows: DataFrame, script: str = "l
 
 def run_documents_job(spark: SparkSession, docs: DataFrame, root: str | None = None,
                       job: str = "estimation-documents") -> ModelRun:
-    """Estimation over prose documents; the record key is the document id."""
+    """Estimation over prose documents; the record key is the document id.
+
+    Prose has nearly as many trigrams as words, so the model text is compressed.
+    """
     run_id, folder = new_run_folder(spark, job, root)
     parallelism = spark.sparkContext.defaultParallelism
     records = R.document_records(docs, min_partitions=parallelism)
     counts = E.fold_counts(E.assign_fold(records))
     run = build_model(spark, counts, folder, run_id=run_id)
-    write_model_text(run.sorted_once(), f"{folder}/result")
+    write_model_text(run.sorted_once(), f"{folder}/result", compression="gzip")
     return run
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from heldout.plans import estimation as J
 from heldout.plans import from_lines
+from heldout.operators import estimate as E
 from heldout.operators import records as R
 from heldout.sources.tables import read_table
 from tests.conftest import data_dir
@@ -40,3 +43,11 @@ def test_filters_run_before_the_dedup_shuffle(spark):
     plan = R.kept_lines(lines)._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange")
     assert plan.find("Filter", exchange) > exchange
+
+
+def test_counting_shuffles_each_trigram_as_one_text(spark):
+    docs = spark.createDataFrame([(1, "brown foxes jump"), (2, "brown foxes jump"), (3, "brown foxes sleep")], "doc_id long, text string")
+    counts = E.fold_counts(E.assign_fold(R.document_records(docs)))
+    # One key before the number of partitions.
+    assert re.search(r"Exchange hashpartitioning\([^,]+, \d+\)", _plan(counts))
+    assert sorted((r.w1, r.w2, r.w3, r.r0 + r.r1) for r in counts.collect()) == [("brown", "foxes", "jump", 2), ("brown", "foxes", "sleep", 1)]
